@@ -1,0 +1,20 @@
+"""Size checks before broadcasting a side of a join."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Small dimension tables (distinct companies of a request list, ticker sets)
+# are broadcast only up to this many rows.
+MAX_BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame | None:
+    """``broadcast(df)`` when it has at most ``max_rows`` rows, else None.
+
+    Counting is one small job over an already reduced key set; callers fall back
+    to a shuffle join (or to not pruning) when the answer is None.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else None
