@@ -220,3 +220,276 @@ def lbo_returns_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def lbo_sensitivity_grid_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """MOIC and IRR over an entry x exit multiple grid for every comps target."""
     return lbo_sensitivity_grid(spark, Filings(spark, source_dir).comps)
+
+
+# --- statements and audits ----------------------------------------------------------
+
+def statement_history_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Wide annual and quarterly statement histories of every company."""
+    from ledgerlens.operators.statements import statement_history
+    from ledgerlens.sources.mappings import STANDARD_LINES
+
+    return statement_history(Filings(spark, source_dir).coalesced(), STANDARD_LINES)
+
+
+def period_ends_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct period ends per company and period kind, newest first."""
+    from ledgerlens.operators.statements import period_ends
+
+    return period_ends(Filings(spark, source_dir).facts())
+
+
+def latest_annual_lines_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Newest annual value per company and line."""
+    from ledgerlens.operators.statements import latest_annual_lines
+
+    return latest_annual_lines(Filings(spark, source_dir).coalesced())
+
+
+def summed_total_debt_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Opt-in debt: all resolved debt tags summed per period end."""
+    from ledgerlens.operators.statements import DEBT_TAGS, summed_total_debt
+
+    f = Filings(spark, source_dir)
+    concept = (F.col("taxonomy") == "us-gaap") & F.col("tag").isin(*DEBT_TAGS)
+    return summed_total_debt(f.facts(concept), f.tables.unit_ranks, f.mapping_name)
+
+
+def quarter_gaps_job(spark: SparkSession, source_dir: str, min_days: int = 200) -> DataFrame:
+    """Gaps in quarterly revenue series longer than min_days."""
+    from ledgerlens.operators.statements import quarter_gaps
+
+    return quarter_gaps(Filings(spark, source_dir).coalesced(), min_days)
+
+
+def restatement_changes_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Concept period ends whose value changed across filings."""
+    from ledgerlens.operators.audits import restatement_changes
+
+    f = Filings(spark, source_dir)
+    return restatement_changes(f.facts(), f.tables.unit_ranks, f.mapping_name)
+
+
+def amendment_overrides_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Later, different amendment values that the statements ignore."""
+    from ledgerlens.operators.audits import amendment_overrides
+    from ledgerlens.operators.resolution import latest_per_end
+
+    f = Filings(spark, source_dir)
+    facts = f.facts()
+    return amendment_overrides(facts, latest_per_end(facts, f.tables.unit_ranks, f.mapping_name))
+
+
+def mixed_unit_periods_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Concept period ends reported in several units."""
+    from ledgerlens.operators.audits import mixed_unit_periods
+
+    f = Filings(spark, source_dir)
+    return mixed_unit_periods(f.facts(), f.tables.unit_ranks, f.mapping_name)
+
+
+def unmapped_tag_usage_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Usage of every concept the standard mapping does not use."""
+    from ledgerlens.operators.audits import unmapped_tag_usage
+
+    f = Filings(spark, source_dir)
+    return unmapped_tag_usage(f.facts(), f.rules)
+
+
+def company_fact_profile_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per-company overview of the facts store."""
+    from ledgerlens.operators.audits import company_fact_profile
+
+    return company_fact_profile(Filings(spark, source_dir).facts())
+
+
+def tag_company_count_approx_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate distinct companies per concept over the raw feed."""
+    from ledgerlens.operators.audits import tag_company_count_approx
+
+    return tag_company_count_approx(Tables(spark, source_dir).fact_rows)
+
+
+def filing_index_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per filing in the facts store."""
+    from ledgerlens.operators.audits import filing_index
+
+    return filing_index(Filings(spark, source_dir).facts())
+
+
+def duplicate_fact_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact keys with rejected duplicates."""
+    from ledgerlens.operators.audits import duplicate_fact_report
+
+    return duplicate_fact_report(Tables(spark, source_dir).fact_rows)
+
+
+def point_in_time_kpis_job(spark: SparkSession, source_dir: str, as_of_dates=None) -> DataFrame:
+    """KPIs as of each past date, from the batches landed by then."""
+    from ledgerlens.operators.facts import concept_filter_for
+    from ledgerlens.operators.point_in_time import point_in_time_kpis
+
+    f = Filings(spark, source_dir)
+    facts = f.facts(concept_filter_for(f.rules), extra=("landed_at",))
+    return point_in_time_kpis(facts, f.rules, f.tables.unit_ranks, as_of_dates, f.mapping_name)
+
+
+# --- documents ------------------------------------------------------------------------
+
+def companyfacts_scan_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Observations of every readable company-facts landing, as text."""
+    from ledgerlens.sources.companyfacts import companyfacts_scan
+
+    return companyfacts_scan(Tables(spark, source_dir).companyfacts_docs).drop("doc_pos")
+
+
+def fact_typing_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typed observations that pass every rule."""
+    from ledgerlens.sources.companyfacts import companyfacts_scan, fact_typing
+
+    return fact_typing(companyfacts_scan(Tables(spark, source_dir).companyfacts_docs))
+
+
+def fact_quarantine_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Observations failing a rule, with the reason."""
+    from ledgerlens.sources.companyfacts import companyfacts_scan, fact_quarantine
+
+    return fact_quarantine(companyfacts_scan(Tables(spark, source_dir).companyfacts_docs))
+
+
+def submissions_scan_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Submissions documents keyed by company, uninterpreted."""
+    from ledgerlens.sources.submissions import submissions_scan
+
+    return submissions_scan(Tables(spark, source_dir).submissions_docs)
+
+
+# --- stores, snapshots and exports -----------------------------------------------------
+
+def _feed_store(spark: SparkSession, source_dir: str, purpose: str):
+    """A new facts store holding the accepted rows of the whole feed."""
+    from ledgerlens.plans.store import FactStore
+    from ledgerlens.session import new_work_dir
+
+    store = FactStore(spark, new_work_dir(spark, purpose))
+    store.append(Tables(spark, source_dir).fact_rows)
+    return store
+
+
+def ticker_sync_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sync the directory into a new companies snapshot and return it."""
+    from ledgerlens.plans.ingest import ticker_sync
+    from ledgerlens.session import new_work_dir
+
+    return ticker_sync(spark, Tables(spark, source_dir).ticker_directory, new_work_dir(spark, "companies"))
+
+
+def facts_compaction_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build the store from the feed, compact it, and return the compacted facts."""
+    store = _feed_store(spark, source_dir, "facts-store")
+    version = store.compact()
+    from ledgerlens.plans.store import STORE_SCHEMA
+
+    return spark.read.schema(STORE_SCHEMA).parquet(version)
+
+
+def universe_ingest_job(spark: SparkSession, source_dir: str, tickers: str | None = None) -> DataFrame:
+    """Load company-facts documents of the requested tickers into a store built from the feed."""
+    from ledgerlens.plans.ingest import universe_ingest
+
+    t = Tables(spark, source_dir)
+    store = _feed_store(spark, source_dir, "facts-store")
+    first = t.fact_rows.agg(F.max("batch_id")).first()[0] or 0
+    companies = Filings(spark, source_dir).companies
+    return universe_ingest(spark, store, companies, t.companyfacts_docs, int(first), tickers)
+
+
+def pack_json_export_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Nested pack documents of every comps request, also written per target."""
+    from ledgerlens.plans import exports
+    from ledgerlens.session import new_work_dir
+
+    f = Filings(spark, source_dir)
+    docs = exports.pack_documents(f.comps, f.member_kpi_table())
+    exports.write_pack_json(docs, new_work_dir(spark, "pack-json"))
+    return docs
+
+
+def pack_report_lines_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Report text lines of every comps request."""
+    from ledgerlens.plans import exports
+
+    f = Filings(spark, source_dir)
+    return exports.pack_report_lines(f.comps, f.member_kpi_table())
+
+
+def model_tables_export_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Model sheet rows of every comps request, also written per target."""
+    from ledgerlens.operators.statements import statement_history
+    from ledgerlens.plans import exports
+    from ledgerlens.session import new_work_dir
+    from ledgerlens.sources.mappings import STANDARD_LINES
+
+    f = Filings(spark, source_dir)
+    history = statement_history(f.member_coalesced, STANDARD_LINES)
+    sheets = exports.model_tables(f.comps, history, f.companies, f.tables.lbo_scenarios, STANDARD_LINES)
+    exports.write_model_tables(sheets, f.comps, new_work_dir(spark, "model-sheets"))
+    return sheets
+
+
+def analyst_packs_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build every analyst pack in one job and return the status per request."""
+    from ledgerlens.plans.packs import analyst_packs
+    from ledgerlens.session import new_work_dir
+
+    return analyst_packs(Filings(spark, source_dir), new_work_dir(spark, "packs"))
+
+
+# --- streams ----------------------------------------------------------------------------
+
+def fact_feed_stream_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the flat feed into a new store and return its accepted rows."""
+    from ledgerlens.session import new_work_dir
+    from ledgerlens.streaming.facts import fact_feed_stream
+
+    root = new_work_dir(spark, "feed-stream")
+    store = fact_feed_stream(spark, source_dir, f"{root}/store", f"{root}/checkpoint", "fact_rows.parquet")
+    return store.read()
+
+
+def kpi_incremental_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the feed and keep the KPI table current; return the final table."""
+    from ledgerlens.session import new_work_dir
+    from ledgerlens.streaming.facts import kpi_incremental
+
+    t = Tables(spark, source_dir)
+    root = new_work_dir(spark, "kpi-stream")
+    return kpi_incremental(
+        spark, source_dir, f"{root}/store", f"{root}/kpis", f"{root}/checkpoint",
+        t.tag_mappings, t.unit_ranks, file_pattern="fact_rows.parquet",
+    )
+
+
+def universe_ingest_stream_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream company-facts landings into a store built from the feed."""
+    from ledgerlens.session import new_work_dir
+    from ledgerlens.streaming.facts import universe_ingest_stream
+
+    t = Tables(spark, source_dir)
+    store = _feed_store(spark, source_dir, "ingest-stream")
+    first = t.fact_rows.agg(F.max("batch_id")).first()[0] or 0
+    return universe_ingest_stream(
+        spark, source_dir, store, Filings(spark, source_dir).companies,
+        f"{store.root}/checkpoint", int(first), file_pattern="companyfacts_docs.parquet",
+    )
+
+
+def quote_refresh_stream_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream vendor payloads into the current-quote snapshot."""
+    from ledgerlens.session import new_work_dir
+    from ledgerlens.streaming.quotes import quote_refresh_stream
+
+    root = new_work_dir(spark, "quote-stream")
+    return quote_refresh_stream(
+        spark, source_dir, f"{root}/snapshot", f"{root}/checkpoint", file_pattern="quote_payloads.parquet"
+    )

@@ -117,3 +117,19 @@ def line_coalesce(fact_rows: DataFrame, tag_mappings: DataFrame, unit_ranks: Dat
     facts = mapped_accepted_facts(fact_rows, tag_mappings, mapping_name)
     resolved = latest_per_end(facts, unit_ranks, mapping_name, period_forms)
     return line_coalesce_from_resolved(resolved, rules)
+
+
+def resolution_key() -> Column:
+    """A struct whose maximum is the ``latest_per_end`` winner (same order as the window)."""
+    return F.struct(
+        effective_filed().alias("k_filed"),
+        (-F.col("unit_rank")).alias("k_unit"),
+        F.col("accn").isNotNull().alias("k_has_accn"),
+        F.coalesce("accn", F.lit("")).alias("k_accn"),
+        (-F.col("batch_id")).alias("k_batch"),
+        (-F.col("src_pos")).alias("k_pos"),
+    )
+
+
+def with_unit_rank(facts: DataFrame, unit_ranks: DataFrame, mapping_name: str = DEFAULT_MAPPING) -> DataFrame:
+    return _with_unit_rank(facts, unit_ranks, mapping_name)
