@@ -493,3 +493,33 @@ def quote_refresh_stream_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return quote_refresh_stream(
         spark, source_dir, f"{root}/snapshot", f"{root}/checkpoint", file_pattern="quote_payloads.parquet"
     )
+
+
+# --- valuation extensions -----------------------------------------------------------------
+
+def calendar_ttm_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Calendar-true trailing twelve months of revenue and EBITDA per company."""
+    from ledgerlens.operators.facts import concept_filter_for
+    from ledgerlens.operators.projections import calendar_ttm
+
+    f = Filings(spark, source_dir)
+    return calendar_ttm(f.facts(concept_filter_for(f.rules)), f.rules)
+
+
+def driver_projections_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Five projected years of statement lines per company from its annual drivers."""
+    from ledgerlens.operators.projections import driver_projections
+
+    return driver_projections(Filings(spark, source_dir).coalesced())
+
+
+def dcf_valuation_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Discounted cash flow value of every comps target."""
+    from ledgerlens.operators.projections import dcf_valuation, driver_projections, historical_drivers
+
+    f = Filings(spark, source_dir)
+    coalesced = f.member_coalesced
+    return dcf_valuation(
+        driver_projections(coalesced), f.comps, f.companies,
+        kpi_ops.company_kpis(coalesced), historical_drivers(coalesced),
+    )
