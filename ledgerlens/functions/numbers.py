@@ -122,3 +122,12 @@ def json_number_text(text: Column) -> Column:
         .when((exp >= -4) & (exp < 16), plain)
         .otherwise(sci)
     )
+
+
+def plain_number_texts(values: Column) -> Column:
+    """``plain_number_text`` over every element of an array of doubles.
+
+    Applying it through one lambda keeps the generated code small when a row has
+    many numbers to format.
+    """
+    return F.transform(values, plain_number_text)

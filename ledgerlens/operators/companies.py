@@ -49,19 +49,19 @@ def directory_entries(ticker_directory: DataFrame) -> DataFrame:
 def _components(edges: DataFrame, max_iterations: int = 64) -> DataFrame:
     """Connected components of the cik-ticker graph: (cik, component) by min-label propagation.
 
-    Each round is materialised before the convergence check, and lineage is cut
-    with a reliable checkpoint every few rounds, so rounds never recompute earlier ones.
+    Every round is written with a reliable checkpoint before the convergence
+    check, so the plan of a round never nests the plans of earlier rounds.
     """
-    edges = edges.persist()
+    edges = edges.checkpoint()
     labels = edges.select("cik").distinct().withColumn("component", F.col("cik"))
-    for i in range(max_iterations):
+    for _ in range(max_iterations):
         by_ticker = edges.join(labels, "cik").groupBy("ticker_u").agg(F.min("component").alias("t_comp"))
         proposed = edges.join(by_ticker, "ticker_u").groupBy("cik").agg(F.min("t_comp").alias("p"))
         updated = labels.join(proposed, "cik", "left").select(
             "cik", F.least("component", F.coalesce("p", "component")).alias("component"),
             F.coalesce(F.col("p") < F.col("component"), F.lit(False)).alias("changed"),
         )
-        updated = updated.checkpoint() if i % 4 == 3 else updated.persist()
+        updated = updated.checkpoint()
         changed = updated.where("changed").count()
         labels = updated.select("cik", "component")
         if changed == 0:
@@ -95,7 +95,7 @@ def _replay(pdf: pd.DataFrame) -> pd.DataFrame:
 
 def directory_sync(ticker_directory: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(companies, conflicts) after applying every directory entry in order."""
-    entries = directory_entries(ticker_directory).persist()
+    entries = directory_entries(ticker_directory).checkpoint()
     contested = (
         entries.groupBy("ticker_u").agg(F.countDistinct("cik").alias("n"))
         .where(F.col("n") > 1).select("ticker_u")

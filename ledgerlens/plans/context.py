@@ -84,11 +84,11 @@ class Filings:
     # --- packs ------------------------------------------------------------------------
     @cached_property
     def members(self) -> DataFrame:
-        return peer_set(self.tables.pack_requests)
+        return peer_set(self.tables.pack_requests).persist()
 
     @cached_property
     def resolved_members(self) -> DataFrame:
-        return ticker_resolve(self.members, self.companies)
+        return ticker_resolve(self.members, self.companies).persist()
 
     @cached_property
     def member_ciks(self) -> DataFrame:
@@ -100,17 +100,18 @@ class Filings:
 
     @cached_property
     def member_coalesced(self) -> DataFrame:
-        return self.coalesced(self.member_ciks)
+        """Line-coalesced rows of the requested companies only (kept for reuse)."""
+        return self.coalesced(self.member_ciks).persist()
 
     @cached_property
     def measures(self) -> DataFrame:
         """Per distinct member ticker: KPIs, quote, filled fundamentals, EV, multiples."""
         kpis = kpi_ops.company_kpis(self.member_coalesced)
-        return comps_ops.member_measures(member_tickers(self.members), self.companies, kpis, self.quotes)
+        return comps_ops.member_measures(member_tickers(self.members), self.companies, kpis, self.quotes).persist()
 
     @cached_property
     def comps(self) -> DataFrame:
-        return comps_ops.comps_table(self.resolved_members, self.measures)
+        return comps_ops.comps_table(self.resolved_members, self.measures).persist()
 
     def member_kpi_table(self) -> DataFrame:
         """kpi_table rows of the member companies (not filled from quotes)."""

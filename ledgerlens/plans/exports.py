@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ledgerlens.functions.numbers import plain_number_text
+from ledgerlens.functions.numbers import plain_number_text, plain_number_texts
 from ledgerlens.operators.kpis import KPI_COLUMNS
 from ledgerlens.operators.lbo import LBO_DEFAULTS, LBO_OUTPUTS, lbo_formulas, with_defaults
 from ledgerlens.sources.mappings import STANDARD_LINES
@@ -87,23 +87,27 @@ def write_pack_json(docs: DataFrame, out_dir: str) -> None:
 
 # --- report lines -------------------------------------------------------------------
 
-def _report_number(x: Column) -> Column:
+def _report_numbers(values: list[Column]) -> Column:
     """Rounded to 3 places half to even (as numpy does) and written without exponent; NULL as nan."""
-    return F.coalesce(plain_number_text(F.rint(x * 1000) / 1000), F.lit("nan"))
+    rounded = F.array(*[(F.rint(v * 1000) / 1000).cast("double") for v in values])
+    return F.transform(plain_number_texts(rounded), lambda t: F.coalesce(t, F.lit("nan")))
 
 
 def pack_report_lines(comps: DataFrame, target_kpis: DataFrame) -> DataFrame:
     """request_id, line_no, text: title, present KPIs, comps header and rounded comps rows."""
     header = " | ".join(label for label, _ in COMPS_EXPORT_FIELDS)
-    cells = [F.col("ticker")] + [_report_number(F.col(src)) for _, src in COMPS_EXPORT_FIELDS[1:]]
-    row_text = F.concat_ws(" | ", *[F.coalesce(c, F.lit("nan")) for c in cells])
+    numbers = _report_numbers([F.col(src) for _, src in COMPS_EXPORT_FIELDS[1:]])
+    row_text = F.concat_ws(
+        " | ", F.array_prepend(numbers, F.coalesce(F.col("ticker"), F.lit("nan")))
+    )
     per_request = comps.groupBy("request_id", "target").agg(
         _ordered(F.collect_list(F.struct("pos", row_text.alias("line"))), "line").alias("rows")
     )
     kpis = target_kpis.select(F.col("ticker").alias("target"), *KPI_COLUMNS)
+    kpi_text = plain_number_texts(F.array(*[F.col(k) for k in KPI_COLUMNS]))
     kpi_lines = F.filter(
-        F.array(*[F.when(F.col(k).isNotNull(), F.concat(F.lit(f"{k}: "), plain_number_text(F.col(k))))
-                  for k in KPI_COLUMNS]),
+        F.array(*[F.when(F.col(k).isNotNull(), F.concat(F.lit(f"{k}: "), kpi_text[i]))
+                  for i, k in enumerate(KPI_COLUMNS)]),
         lambda s: s.isNotNull(),
     )
     lines = F.concat(
@@ -119,8 +123,15 @@ def pack_report_lines(comps: DataFrame, target_kpis: DataFrame) -> DataFrame:
 
 # --- model sheets --------------------------------------------------------------------
 
-def _cell(x: Column) -> Column:
-    return F.coalesce(plain_number_text(x), F.lit(""))
+def _cells(values: list[Column]) -> Column:
+    """Number cells: plain decimal text, NULL as empty text."""
+    texts = plain_number_texts(F.array(*[v.cast("double") for v in values]))
+    return F.transform(texts, lambda t: F.coalesce(t, F.lit("")))
+
+
+def _label_rows(labels: list[str], values: list[Column]) -> list[list[Column]]:
+    cells = _cells(values)
+    return [[F.lit(label), cells[i]] for i, label in enumerate(labels)]
 
 
 def _sheet_rows(request_targets: DataFrame, sheet: str, rows: list[list[Column]]) -> DataFrame:
@@ -143,7 +154,7 @@ def model_tables(comps: DataFrame, history: DataFrame, companies: DataFrame, sce
     summary = _sheet_rows(targets, "Summary", [
         [lit("Ticker"), F.col("target")],
         [lit("Assumption"), lit("Value")],
-        *[[lit(k), plain_number_text(lit(v))] for k, v in SUMMARY_ASSUMPTIONS],
+        *_label_rows([k for k, _ in SUMMARY_ASSUMPTIONS], [lit(v) for _, v in SUMMARY_ASSUMPTIONS]),
         [lit("Notes"), lit(SUMMARY_NOTE)],
     ])
 
@@ -159,13 +170,13 @@ def model_tables(comps: DataFrame, history: DataFrame, companies: DataFrame, sce
         bodies.append(h.select(
             "request_id", lit(sheet).alias("sheet"),
             (F.row_number().over(w) + 1).cast("int").alias("row_no"),
-            F.array(F.date_format("period_end", "yyyy-MM-dd"), *[_cell(F.col(line)) for line in lines]).alias("cells"),
+            F.concat(F.array(F.date_format("period_end", "yyyy-MM-dd")), _cells([F.col(line) for line in lines])).alias("cells"),
         ))
 
     comps_header = _sheet_rows(targets, "Comps", [[lit(label) for label, _ in COMPS_EXPORT_FIELDS]])
     comps_body = comps.select(
         "request_id", lit("Comps").alias("sheet"), (F.col("pos") + 2).cast("int").alias("row_no"),
-        F.array(F.coalesce(F.col("ticker"), lit("")), *[_cell(F.col(src)) for _, src in COMPS_EXPORT_FIELDS[1:]]).alias("cells"),
+        F.concat(F.array(F.coalesce(F.col("ticker"), lit(""))), _cells([F.col(src) for _, src in COMPS_EXPORT_FIELDS[1:]])).alias("cells"),
     )
 
     base = with_defaults(scenarios).where(F.col("scenario") == BASE_SCENARIO).limit(1)
@@ -177,10 +188,11 @@ def model_tables(comps: DataFrame, history: DataFrame, companies: DataFrame, sce
     with_inputs = targets.crossJoin(F.broadcast(inputs))
     f = lbo_formulas(F.col("ebitda"))
     lbo_rows = [[lit("Input"), lit("Value")]]
-    for label, col in LBO_INPUT_LABELS:
-        lbo_rows.append([lit(label), _cell(F.col("ebitda") if col is None else F.col(col))])
-    for label, key in zip(LBO_OUTPUT_LABELS, LBO_OUTPUTS):
-        lbo_rows.append([lit(label), _cell(f[key])])
+    lbo_rows += _label_rows(
+        [label for label, _ in LBO_INPUT_LABELS],
+        [F.col("ebitda") if col is None else F.col(col) for _, col in LBO_INPUT_LABELS],
+    )
+    lbo_rows += _label_rows(LBO_OUTPUT_LABELS, [f[key] for key in LBO_OUTPUTS])
     lbo = _sheet_rows(with_inputs, "LBO", lbo_rows)
 
     out = summary

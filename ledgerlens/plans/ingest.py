@@ -15,7 +15,7 @@ from ledgerlens.plans.sizing import broadcast_if_small
 from ledgerlens.plans.store import FactStore
 from ledgerlens.sources.companyfacts import (
     companyfacts_scan, document_rows_as_batches, fact_quarantine, fact_typing,
-    readable_documents, typing_reason, unreadable_documents,
+    failing_observations, readable_documents, unreadable_documents,
 )
 
 
@@ -76,7 +76,7 @@ def universe_ingest(
     landings = readable_documents(docs).join(cik_side, "cik", "left_semi").groupBy("cik").agg(
         F.countDistinct("file_name", "landed_at").cast("int").alias("landings")
     )
-    quarantine_counts = scan.where(typing_reason().isNotNull()).groupBy("cik").agg(
+    quarantine_counts = failing_observations(scan).groupBy("cik").agg(
         F.count("*").alias("quarantined")
     )
     report = (
