@@ -65,10 +65,31 @@ def comps_targets(comps: DataFrame) -> DataFrame:
     )
 
 
+def with_scenarios(targets: DataFrame, rows: list[dict]) -> DataFrame:
+    """Each target once per scenario; the scenarios are inlined as a literal array."""
+    fields = ["scenario", *LBO_DEFAULTS]
+    arr = F.array(*[
+        F.struct(*[F.lit(r[k]).cast("string" if k == "scenario" else "double").alias(k) for k in fields])
+        for r in rows
+    ])
+    return targets.select("*", F.explode(arr).alias("_s")).select(
+        *targets.columns, *[F.col(f"_s.{k}").alias(k) for k in fields]
+    )
+
+
 def lbo_returns(comps: DataFrame, scenarios: DataFrame) -> DataFrame:
     """One row per (request, scenario).  The scenario table is configuration with a
-    handful of rows, so it is broadcast."""
-    grid = comps_targets(comps).crossJoin(F.broadcast(with_defaults(scenarios)))
+    handful of rows; it is read once (size-checked) and inlined."""
+    from ledgerlens.plans.sizing import collect_config
+
+    rows = [r.asDict() for r in collect_config(with_defaults(scenarios))]
+    if not rows:
+        return comps_targets(comps).limit(0).select(
+            "request_id", "target", F.lit(None).cast("string").alias("scenario"), "ebitda",
+            F.lit(None).cast("double").alias("interest_rate"),
+            *[F.lit(None).cast("double").alias(k) for k in LBO_OUTPUTS],
+        )
+    grid = with_scenarios(comps_targets(comps), rows)
     f = lbo_formulas(F.col("ebitda"))
     return grid.select(
         "request_id", "target", "scenario", "ebitda", "interest_rate",
@@ -84,13 +105,12 @@ def lbo_sensitivity_grid(
     entry_multiples=DEFAULT_GRID, exit_multiples=DEFAULT_GRID,
 ) -> DataFrame:
     """MOIC and IRR per request over an entry x exit multiple grid, other inputs at defaults."""
-    rows = [(float(a), float(b)) for a in entry_multiples for b in exit_multiples]
-    grid = spark.createDataFrame(rows, "entry_multiple double, exit_multiple double")
-    for k, v in LBO_DEFAULTS.items():
-        if k not in ("entry_multiple", "exit_multiple"):
-            grid = grid.withColumn(k, F.lit(v))
+    rows = [
+        {**LBO_DEFAULTS, "scenario": None, "entry_multiple": float(a), "exit_multiple": float(b)}
+        for a in entry_multiples for b in exit_multiples
+    ]
     f = lbo_formulas(F.col("ebitda"))
-    return comps_targets(comps).crossJoin(F.broadcast(grid)).select(
+    return with_scenarios(comps_targets(comps), rows).select(
         "request_id", "entry_multiple", "exit_multiple",
         finite_or_null(f["moic"]).alias("moic"), f["irr"].alias("irr"),
     )

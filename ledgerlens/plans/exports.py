@@ -14,7 +14,8 @@ from pyspark.sql.window import Window
 
 from ledgerlens.functions.numbers import plain_number_text, plain_number_texts
 from ledgerlens.operators.kpis import KPI_COLUMNS
-from ledgerlens.operators.lbo import LBO_DEFAULTS, LBO_OUTPUTS, lbo_formulas, with_defaults
+from ledgerlens.operators.lbo import LBO_DEFAULTS, LBO_OUTPUTS, lbo_formulas, with_defaults, with_scenarios
+from ledgerlens.plans.sizing import collect_config
 from ledgerlens.sources.mappings import STANDARD_LINES
 
 # Export labels of the comps columns, in sheet order.
@@ -179,13 +180,10 @@ def model_tables(comps: DataFrame, history: DataFrame, companies: DataFrame, sce
         F.concat(F.array(F.coalesce(F.col("ticker"), lit(""))), _cells([F.col(src) for _, src in COMPS_EXPORT_FIELDS[1:]])).alias("cells"),
     )
 
-    base = with_defaults(scenarios).where(F.col("scenario") == BASE_SCENARIO).limit(1)
-    defaults = scenarios.sparkSession.createDataFrame(
-        [tuple(LBO_DEFAULTS.values())], ", ".join(f"{k} double" for k in LBO_DEFAULTS)
-    ).withColumn("scenario", lit(BASE_SCENARIO))
     # the base scenario's inputs, or the defaults when the table has no base row
-    inputs = base.unionByName(defaults.join(base.select("scenario"), "scenario", "left_anti"))
-    with_inputs = targets.crossJoin(F.broadcast(inputs))
+    base = collect_config(with_defaults(scenarios).where(F.col("scenario") == BASE_SCENARIO).limit(1))
+    inputs = base[0].asDict() if base else {"scenario": BASE_SCENARIO, **LBO_DEFAULTS}
+    with_inputs = with_scenarios(targets, [inputs])
     f = lbo_formulas(F.col("ebitda"))
     lbo_rows = [[lit("Input"), lit("Value")]]
     lbo_rows += _label_rows(

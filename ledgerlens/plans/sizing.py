@@ -18,3 +18,15 @@ def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Dat
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else None
+
+
+# Configuration tables (scenarios, unit preferences) are inlined as literals up to this size.
+MAX_CONFIG_ROWS = 10_000
+
+
+def collect_config(df: DataFrame, max_rows: int = MAX_CONFIG_ROWS) -> list:
+    """Rows of a configuration table, refusing tables over ``max_rows`` rows."""
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        raise ValueError(f"configuration table has more than {max_rows} rows")
+    return rows
