@@ -84,8 +84,21 @@ def plain_number_text(x: Column) -> Column:
     s = x.cast("string")
     sign = F.regexp_extract(s, _SCI, 1)
     int_part = F.regexp_extract(s, _SCI, 2)
-    frac_part = F.regexp_extract(s, _SCI, 3)
+    raw_frac = F.regexp_extract(s, _SCI, 3)
     exp = F.regexp_extract(s, _SCI, 4).try_cast("int")
+    # The JVM may print one digit more than needed; keep 16 fraction digits when
+    # that still reads back to the same double.
+    shorter = F.regexp_replace(
+        F.round(F.concat(int_part, F.lit("."), raw_frac).try_cast("decimal(38,20)"), 16).cast("string"),
+        r"0+$", "",
+    )
+    shorter_frac = F.regexp_extract(shorter, r"\.(\d*)$", 1)
+    reads_back = F.concat(sign, shorter, F.lit("E"), exp.cast("string")).try_cast("double") == F.abs(x) * F.when(
+        sign == "-", F.lit(-1.0)).otherwise(F.lit(1.0))
+    frac_part = F.when(
+        (F.length(raw_frac) > 16) & reads_back & (F.regexp_extract(shorter, r"^(\d+)\.", 1) == int_part),
+        F.when(shorter_frac == "", F.lit("0")).otherwise(shorter_frac),
+    ).otherwise(raw_frac)
     digits = F.concat(int_part, frac_part)
     n = F.length(digits)
     point = F.length(int_part) + exp
