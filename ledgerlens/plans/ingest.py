@@ -63,7 +63,8 @@ def universe_ingest(
     docs = companyfacts_docs.select("file_name", "landed_at", "body")
     (unreadable_documents(docs).write.mode("append")
      .parquet(f"{store.root}/quarantine_files"))
-    scan = companyfacts_scan(docs).join(cik_side, "cik", "left_semi")
+    # every later step reads the flattened observations, so the bodies are parsed once
+    scan = companyfacts_scan(docs).join(cik_side, "cik", "left_semi").persist()
     fact_quarantine(scan).write.mode("append").parquet(f"{store.root}/quarantine_observations")
 
     typed = fact_typing(scan, keep_position=True)
@@ -90,4 +91,8 @@ def universe_ingest(
             F.coalesce("duplicates", F.lit(0)).cast("long").alias("duplicates"),
         )
     )
-    return report
+    report_path = f"{store.root}/ingest_reports/{uuid.uuid4().hex}"
+    report.write.mode("errorifexists").parquet(report_path)
+    for df in (scan, rows, wanted):
+        df.unpersist()
+    return spark.read.parquet(report_path)
