@@ -53,6 +53,11 @@ def _components(edges: DataFrame, max_iterations: int = 64) -> DataFrame:
     check, so the plan of a round never nests the plans of earlier rounds.
     """
     edges = edges.checkpoint()
+    # Common case: no company touches two contested tickers, so each ticker's
+    # claimants already form a whole component.
+    if edges.groupBy("cik").count().where("count > 1").limit(1).count() == 0:
+        by_ticker = edges.groupBy("ticker_u").agg(F.min("cik").alias("component"))
+        return edges.join(by_ticker, "ticker_u").select("cik", "component")
     labels = edges.select("cik").distinct().withColumn("component", F.col("cik"))
     for _ in range(max_iterations):
         by_ticker = edges.join(labels, "cik").groupBy("ticker_u").agg(F.min("component").alias("t_comp"))

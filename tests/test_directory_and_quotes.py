@@ -97,3 +97,15 @@ def test_quote_normalize_matches_python(spark, folder):
     assert len(got) == len(expected)
     for g, e in zip(sorted(got, key=repr), sorted(expected, key=repr)):
         assert g == e
+
+
+def test_components_chain_and_pairs(spark):
+    from ledgerlens.operators.companies import _components
+
+    # made-up claims: a chain 1-A-2-B-3 and a separate pair 4-C-5
+    chain = spark.createDataFrame(
+        [(1, "A"), (2, "A"), (2, "B"), (3, "B"), (4, "C"), (5, "C")], "cik long, ticker_u string"
+    )
+    assert sorted(tuple(r) for r in _components(chain).collect()) == [(1, 1), (2, 1), (3, 1), (4, 4), (5, 4)]
+    pairs = spark.createDataFrame([(4, "C"), (5, "C"), (6, "D"), (7, "D")], "cik long, ticker_u string")
+    assert sorted(tuple(r) for r in _components(pairs).collect()) == [(4, 4), (5, 4), (6, 6), (7, 6)]
