@@ -141,35 +141,42 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
                      "doc_id long, doc long, checksum long, size long, key long, short array<long>").write.parquet(f"{work}/documents")
     found = spark.read.parquet(f"{work}/documents")
 
-    # the short lists that hold two sets or more, each with the first of them
-    node, by_list = F.struct("key", "size"), Window.partitionBy("shingle")
-    (found.select("key", "size", F.explode("short").alias("shingle"))
-     .select("*", F.min(node).over(by_list).alias("hub"), F.max("key").over(by_list).alias("last"))
-     .where("hub.key != last").select("shingle", "key", "size", "hub").write.parquet(f"{work}/lists"))
+    # the short lists that hold two sets or more, each with the first of them; a set has
+    # a partner of fitting size only if its neighbour in the order of sizes is one
+    near = lambda n, m: F.coalesce(100 * F.least(n, m) >= percent * F.greatest(n, m), F.lit(False))
+    # a pair's first shared shingle leaves enough shingles behind it, in both sets, for the overlap
+    enough = lambda n, i, m, j: near(n, m) & ((100 + percent) * F.least(n - i, m - j) >= percent * (n + m))
+    node, by_list = F.struct("key", "size", "place"), Window.partitionBy("shingle")
+    by_size, size = by_list.orderBy("size", "key"), F.col("size")
+    (found.select("key", "size", F.posexplode("short").alias("place", "shingle"))
+     .select("*", F.min(node).over(by_list).alias("hub"), F.max("key").over(by_list).alias("last"),
+             (near(size, F.lag("size").over(by_size)) | near(size, F.lead("size").over(by_size))).alias("fits"),
+             # of a pair, the smaller set at least has the shingle this early
+             F.max((100 + percent) * (size - F.col("place")) >= 2 * percent * size).over(by_list).alias("early"))
+     .where("hub.key != last AND fits AND early").select("shingle", "key", "size", "place", "hub").write.parquet(f"{work}/lists"))
     lists = spark.read.parquet(f"{work}/lists")
 
     # the sets of those nodes, from the text of one document each
     one = found.where("size(short) > 0").join(lists.select("key").distinct(), "key", "left_semi").groupBy("key").agg(
         F.min(F.struct("doc", "checksum")).alias("at")).select("key", "at.*")
-    (texts.select("doc", "checksum", "text").join(one, ["doc", "checksum"]).select("key", "text")
-     .mapInArrow(_sets(width), "key long, shingles binary").dropDuplicates(["key"]).write.parquet(f"{work}/sets"))
+    (texts.select("doc", "checksum", "text").join(one, ["doc", "checksum"]).dropDuplicates(["doc", "checksum"]).select("key", "text")
+     .mapInArrow(_sets(width), "key long, shingles binary").write.parquet(f"{work}/sets"))
     sets = spark.read.parquet(f"{work}/sets")
 
-    near = lambda n, m: (100 * F.least(n, m) >= percent * F.greatest(n, m))
-    stars = lists.where((F.col("key") != F.col("hub.key")) & near(F.col("size"), F.col("hub.size"))).select(
+    stars = lists.where((F.col("key") != F.col("hub.key")) & enough(size, F.col("place"), F.col("hub.size"), F.col("hub.place"))).select(
         F.col("hub.key").alias("a"), F.col("key").alias("b")).distinct()
     _similar(stars, sets, percent).write.parquet(f"{work}/links/of=stars")
     first = connected_components(spark.read.parquet(f"{work}/links/of=stars"))
 
     # lists whose nodes are still in different components
     label = F.coalesce("component", "key")
-    left = lists.join(first.withColumnRenamed("node", "key"), "key", "left").select("shingle", "key", "size", "hub", label.alias("label"))
+    left = lists.join(first.withColumnRenamed("node", "key"), "key", "left").select("shingle", "key", "size", "place", "hub", label.alias("label"))
     left = left.select("*", F.min("label").over(by_list).alias("low"), F.max("label").over(by_list).alias("high")).where("low != high")
-    left.select("shingle", "key", "size", "hub", "label").write.parquet(f"{work}/left")
+    left.select("shingle", "key", "size", "place", "hub", "label").write.parquet(f"{work}/left")
     left = spark.read.parquet(f"{work}/left")
     x, y = left.alias("x"), left.alias("y")
     rest = x.join(y, F.col("x.shingle") == F.col("y.shingle")).where(
-        (F.col("x.label") < F.col("y.label")) & near(F.col("x.size"), F.col("y.size"))
+        (F.col("x.label") < F.col("y.label")) & enough(F.col("x.size"), F.col("x.place"), F.col("y.size"), F.col("y.place"))
         & (F.col("x.key") != F.col("x.hub.key")) & (F.col("y.key") != F.col("y.hub.key"))
     ).select(F.col("x.key").alias("a"), F.col("y.key").alias("b")).distinct()
     _similar(rest, sets, percent).write.parquet(f"{work}/links/of=rest")
