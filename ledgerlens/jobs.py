@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ledgerlens.operators import comps as comps_ops
 from ledgerlens.operators import kpis as kpi_ops
 from ledgerlens.operators import members as member_ops
-from ledgerlens.operators.facts import append_status, with_period
+from ledgerlens.operators.facts import with_period
 from ledgerlens.operators.lbo import lbo_returns, lbo_sensitivity_grid
 from ledgerlens.operators.resolution import best_unit, latest_fact_for_period, tag_to_line
 from ledgerlens.plans.context import Filings
@@ -121,8 +121,11 @@ def ticker_conflicts_job(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- facts and statements -----------------------------------------------------------
 
 def fact_append_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Append status of every landed fact row."""
-    return append_status(Tables(spark, source_dir).fact_rows)
+    """Append the feed to a new facts store; the append status of every landed row."""
+    from ledgerlens.plans.store import FactStore
+    from ledgerlens.session import new_work_dir
+
+    return FactStore(spark, new_work_dir(spark, "facts-store")).append(Tables(spark, source_dir).fact_rows)
 
 
 def form_filter_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -387,10 +390,8 @@ def ticker_sync_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def facts_compaction_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the store from the feed, compact it, and return the compacted facts."""
     store = _feed_store(spark, source_dir, "facts-store")
-    version = store.compact()
-    from ledgerlens.plans.store import STORE_SCHEMA
-
-    return spark.read.schema(STORE_SCHEMA).parquet(version)
+    store.compact()
+    return store.read()
 
 
 def universe_ingest_job(spark: SparkSession, source_dir: str, tickers: str | None = None) -> DataFrame:

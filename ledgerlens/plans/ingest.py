@@ -10,11 +10,9 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.text import split_ticker_list
 from ledgerlens.operators.companies import directory_sync
-from ledgerlens.operators.facts import STORED_COLUMNS
-from ledgerlens.plans.sizing import broadcast_if_small
-from ledgerlens.plans.store import FactStore
+from ledgerlens.plans.store import FactStore, path_exists
 from ledgerlens.sources.companyfacts import (
-    companyfacts_scan, document_rows_as_batches, fact_quarantine, fact_typing,
+    companyfacts_scan, document_landing, document_rows_as_batches, fact_quarantine, fact_typing,
     failing_observations, readable_documents, unreadable_documents,
 )
 
@@ -38,6 +36,13 @@ def requested_tickers(spark: SparkSession, tickers: str | None, companies: DataF
     return listed.select(F.explode(split_ticker_list(F.col("tickers"))).alias("ticker")).distinct()
 
 
+def add_new_rows(rows: DataFrame, path: str) -> None:
+    """Append the rows that the table at ``path`` does not hold yet."""
+    if path_exists(rows.sparkSession, f"{path}/_SUCCESS"):
+        rows = rows.subtract(rows.sparkSession.read.schema(rows.schema).parquet(path))
+    rows.write.mode("append").parquet(path)
+
+
 def universe_ingest(
     spark: SparkSession,
     store: FactStore,
@@ -48,33 +53,31 @@ def universe_ingest(
 ) -> DataFrame:
     """Load the documents of the requested tickers' companies into the store.
 
-    Every landing becomes one batch numbered after ``first_batch_id`` (landings in
-    (landed_at, file_name) order) and passes the store's append rules.  Failing
-    observations and unreadable files are written to the store's quarantine.
-    Returns one status row per distinct ticker.
+    Every landing becomes one batch after ``first_batch_id`` and passes the store's
+    append rules.  A landing that the store has already is left alone, so running the
+    same ingest again adds nothing.  Failing observations and unreadable files are
+    written to the store's quarantine.  Returns one status row per distinct ticker.
     """
     wanted = requested_tickers(spark, tickers, companies).join(
         companies.select("ticker", "cik"), "ticker", "left"
     ).persist()
     ciks = wanted.where(F.col("cik").isNotNull()).select("cik").distinct()
-    small = broadcast_if_small(ciks)
-    cik_side = small if small is not None else ciks
 
     docs = companyfacts_docs.select("file_name", "landed_at", "body")
-    (unreadable_documents(docs).write.mode("append")
-     .parquet(f"{store.root}/quarantine_files"))
+    add_new_rows(unreadable_documents(docs), f"{store.root}/quarantine_files")
     # every later step reads the flattened observations, so the bodies are parsed once
-    scan = companyfacts_scan(docs).join(cik_side, "cik", "left_semi").persist()
-    fact_quarantine(scan).write.mode("append").parquet(f"{store.root}/quarantine_observations")
+    scan = companyfacts_scan(docs).join(ciks, "cik", "left_semi").persist()
+    add_new_rows(fact_quarantine(scan), f"{store.root}/quarantine_observations")
 
     typed = fact_typing(scan, keep_position=True)
-    rows = document_rows_as_batches(typed, first_batch_id).persist()
-    statuses = store.append(rows.select(*STORED_COLUMNS))
+    rows = document_rows_as_batches(typed, first_batch_id).withColumn("landing", document_landing())
+    rows = rows.join(store.landings(), "landing", "left_anti")
+    statuses = store.append(rows, F.col("landing"))
     per_cik = statuses.groupBy("cik").agg(
         F.count_if(F.col("status") == "accepted").alias("accepted"),
         F.count_if(F.col("status").startswith("duplicate")).alias("duplicates"),
     )
-    landings = readable_documents(docs).join(cik_side, "cik", "left_semi").groupBy("cik").agg(
+    landings = readable_documents(docs).join(ciks, "cik", "left_semi").groupBy("cik").agg(
         F.countDistinct("file_name", "landed_at").cast("int").alias("landings")
     )
     quarantine_counts = failing_observations(scan).groupBy("cik").agg(
@@ -93,6 +96,6 @@ def universe_ingest(
     )
     report_path = f"{store.root}/ingest_reports/{uuid.uuid4().hex}"
     report.write.mode("errorifexists").parquet(report_path)
-    for df in (scan, rows, wanted):
+    for df in (scan, wanted):
         df.unpersist()
     return spark.read.parquet(report_path)

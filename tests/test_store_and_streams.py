@@ -1,6 +1,7 @@
 """Facts store appends, replays and compaction; streams equal the batch results,
 also after a restart."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens import jobs
 from ledgerlens.operators.facts import STORED_COLUMNS, accepted_facts
-from ledgerlens.plans.store import FactStore
+from ledgerlens.plans.store import STORE_SCHEMA, FactStore
 from ledgerlens.streaming.facts import fact_feed_stream, kpi_incremental
 from ledgerlens.streaming.quotes import quote_refresh_stream
 from ledgerlens.tables import Tables
@@ -46,6 +47,75 @@ def test_store_replay_and_compaction(spark):
     assert_same_rows(rows_of_spark(store.read(), STORED_COLUMNS), expected, "compacted")
 
 
+def _accepted(store):
+    return sorted((r.batch_id, r.src_pos, r.val) for r in store.read().collect())
+
+
+def _rows(spark, *rows):
+    """Invented facts of one company: (batch_id, src_pos, accession, value)."""
+    return spark.createDataFrame([
+        (1, "us-gaap", "Assets", "USD", None, dt.date(2024, 3, 31), None, None, "10-Q", None, accn, None, float(val), batch, pos)
+        for batch, pos, accn, val in rows], STORE_SCHEMA)
+
+
+def test_late_batch_after_compaction_stays_visible(spark):
+    store = FactStore(spark, tempfile.mkdtemp(prefix="store-"))
+    store.append(_rows(spark, (1, 1, "a", 1), (3, 1, "c", 3)))
+    store.compact()
+    store.append(_rows(spark, (2, 1, "b", 2)))
+    assert _accepted(store) == [(1, 1, 1.0), (2, 1, 2.0), (3, 1, 3.0)]
+
+
+def test_replay_after_compaction_replaces_rows(spark):
+    store = FactStore(spark, tempfile.mkdtemp(prefix="store-"))
+    store.append(_rows(spark, (3, 1, "c", 3)))
+    store.compact()
+    store.append(_rows(spark, (3, 1, "c", 30)))
+    assert _accepted(store) == [(3, 1, 30.0)]
+
+
+def test_batch_in_two_files_keeps_both(spark):
+    store = FactStore(spark, tempfile.mkdtemp(prefix="store-"))
+    store.append(_rows(spark, (1, 1, "a", 1)), "file 1")
+    store.append(_rows(spark, (1, 2, "b", 2)), "file 2")
+    assert _accepted(store) == [(1, 1, 1.0), (1, 2, 2.0)]
+
+
+def test_replay_that_is_rejected_leaves_nothing(spark):
+    store = FactStore(spark, tempfile.mkdtemp(prefix="store-"))
+    store.append(_rows(spark, (1, 1, "a", 1), (2, 1, "b", 2)))
+    statuses = store.append(_rows(spark, (2, 1, "a", 2)))
+    assert [r.status for r in statuses.collect()] == ["duplicate_key"]
+    assert _accepted(store) == [(1, 1, 1.0)]
+    assert [(r.batch_id, r.status) for r in store.quarantine().collect()] == [(2, "duplicate_key")]
+
+
+def test_late_earlier_batch_takes_the_key(spark):
+    store = FactStore(spark, tempfile.mkdtemp(prefix="store-"))
+    store.append(_rows(spark, (3, 1, "a", 3)))
+    store.append(_rows(spark, (2, 1, "a", 2)))
+    assert _accepted(store) == [(2, 1, 2.0)]
+
+
+def test_ingest_twice_and_by_parts(spark):
+    source = data_dir("odd")
+    t = Tables(spark, source)
+    from ledgerlens.plans.context import Filings
+    from ledgerlens.plans.ingest import universe_ingest
+
+    companies = Filings(spark, source).companies
+    known = t.companyfacts_docs.select(F.regexp_extract("file_name", "CIK(\\d{10})", 1).try_cast("long").alias("cik")).distinct()
+    first, second = (r.ticker for r in companies.join(known, "cik").where("ticker != ''").orderBy("ticker").limit(2).collect())
+    store = FactStore(spark, tempfile.mkdtemp(prefix="store-"))
+    ingest = lambda tickers: universe_ingest(spark, store, companies, t.companyfacts_docs, 1000, tickers).collect()
+    counts = [sum(r.accepted for r in ingest(x)) for x in (first, second)]
+    assert store.read().count() == sum(counts) > 0
+    files = spark.read.parquet(f"{store.root}/quarantine_files").count()
+    assert sum(r.accepted for r in ingest(f"{first},{second}")) == 0
+    assert store.read().count() == sum(counts)
+    assert spark.read.parquet(f"{store.root}/quarantine_files").count() == files
+
+
 def test_feed_stream_restart_equals_batch(spark):
     source = data_dir("odd")
     landing = _split_by_batch(spark, source, "fact_rows", "batch_id", 4)
@@ -90,8 +160,6 @@ def test_quote_stream_equals_snapshot(spark):
 
 
 def test_point_in_time_law(spark):
-    import datetime as dt
-
     from ledgerlens.operators.kpis import KPI_COLUMNS
     from ledgerlens.plans.context import Filings
 
