@@ -46,11 +46,12 @@ def directory_entries(ticker_directory: DataFrame) -> DataFrame:
     ).withColumn("ticker_u", F.upper("ticker"))
 
 
-def _components(edges: DataFrame, max_iterations: int = 64) -> DataFrame:
+def _components(edges: DataFrame) -> DataFrame:
     """Connected components of the cik-ticker graph: (cik, component) by min-label propagation.
 
     Every round is written with a reliable checkpoint before the convergence
-    check, so the plan of a round never nests the plans of earlier rounds.
+    check, so the plan of a round never nests the plans of earlier rounds.  A label also
+    jumps to its own label, so the rounds grow with the logarithm of the longest chain.
     """
     edges = edges.checkpoint()
     # Common case: no company touches two contested tickers, so each ticker's
@@ -59,19 +60,20 @@ def _components(edges: DataFrame, max_iterations: int = 64) -> DataFrame:
         by_ticker = edges.groupBy("ticker_u").agg(F.min("cik").alias("component"))
         return edges.join(by_ticker, "ticker_u").select("cik", "component")
     labels = edges.select("cik").distinct().withColumn("component", F.col("cik"))
-    for _ in range(max_iterations):
+    while True:
         by_ticker = edges.join(labels, "cik").groupBy("ticker_u").agg(F.min("component").alias("t_comp"))
         proposed = edges.join(by_ticker, "ticker_u").groupBy("cik").agg(F.min("t_comp").alias("p"))
         updated = labels.join(proposed, "cik", "left").select(
             "cik", F.least("component", F.coalesce("p", "component")).alias("component"),
             F.coalesce(F.col("p") < F.col("component"), F.lit(False)).alias("changed"),
         )
-        updated = updated.checkpoint()
+        further = labels.select(F.col("cik").alias("component"), F.col("component").alias("further"))
+        updated = updated.join(further, "component", "left").select(
+            "cik", F.least("component", F.coalesce("further", "component")).alias("component"), "changed").checkpoint()
         changed = updated.where("changed").count()
         labels = updated.select("cik", "component")
         if changed == 0:
             return labels
-    raise RuntimeError("ticker components did not converge")
 
 
 def _replay(pdf: pd.DataFrame) -> pd.DataFrame:

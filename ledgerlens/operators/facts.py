@@ -141,12 +141,13 @@ def effective_filed(col: str = "filed") -> Column:
 def concept_filter_for(mapping: DataFrame, max_rules: int = 10_000) -> Column:
     """A scan filter for the (taxonomy, tag) pairs a mapping uses.
 
-    Mappings are configuration; the rule count is checked before the pairs are
-    inlined as literals so that Parquet can prune row groups by tag.
+    It only spares reading: callers join the rules anyway.  So up to ``max_rules`` pairs
+    are inlined as literals, by which Parquet can skip row groups, and a longer mapping
+    reads all tags.
     """
     pairs = mapping.select("taxonomy", "tag").distinct().limit(max_rules + 1).collect()
     if len(pairs) > max_rules:
-        raise ValueError(f"mapping has more than {max_rules} rules; use a join instead")
+        return F.lit(True)
     tags = sorted({r["tag"] for r in pairs})
     taxonomies = sorted({r["taxonomy"] for r in pairs})
     if not tags:

@@ -39,10 +39,6 @@ LBO_INPUT_LABELS = [
     ("EBITDA CAGR", "growth"),
     ("Annual Debt Paydown (% of Debt)", "paydown"),
 ]
-LBO_OUTPUT_LABELS = [
-    "Entry EV", "Entry Debt", "Entry Equity", "Exit EBITDA", "Exit EV",
-    "Exit Debt", "Exit Equity", "MOIC", "Equity IRR",
-]
 BASE_SCENARIO = "base"
 
 
@@ -190,7 +186,7 @@ def model_tables(comps: DataFrame, history: DataFrame, companies: DataFrame, sce
         [label for label, _ in LBO_INPUT_LABELS],
         [F.col("ebitda") if col is None else F.col(col) for _, col in LBO_INPUT_LABELS],
     )
-    lbo_rows += _label_rows(LBO_OUTPUT_LABELS, [f[key] for key in LBO_OUTPUTS])
+    lbo_rows += _label_rows(LBO_OUTPUTS, [f[key] for key in LBO_OUTPUTS])
     lbo = _sheet_rows(with_inputs, "LBO", lbo_rows)
 
     out = summary

@@ -109,3 +109,11 @@ def test_components_chain_and_pairs(spark):
     assert sorted(tuple(r) for r in _components(chain).collect()) == [(1, 1), (2, 1), (3, 1), (4, 4), (5, 4)]
     pairs = spark.createDataFrame([(4, "C"), (5, "C"), (6, "D"), (7, "D")], "cik long, ticker_u string")
     assert sorted(tuple(r) for r in _components(pairs).collect()) == [(4, 4), (5, 4), (6, 6), (7, 6)]
+
+
+def test_long_chain_of_shared_tickers_is_one_component(spark):
+    from ledgerlens.operators.companies import _components
+
+    links = [(i, f"T{j}") for i in range(200) for j in (i, i + 1)]
+    found = _components(spark.createDataFrame(links, "cik long, ticker_u string"))
+    assert {r.component for r in found.collect()} == {0}
