@@ -116,27 +116,6 @@ def plain_number_text(x: Column) -> Column:
     )
 
 
-_JAVA_SCI = r"^-?\d\.\d+E-?\d+$"
-
-
-def json_number_text(text: Column) -> Column:
-    """Re-spell a number that the JSON reader rendered in Java notation (``1.6235E7``)
-    the way JSON writers spell it (``16235000.0``; ``1e+16`` style only for exponents
-    below -4 or from 16 up).  Other text is returned unchanged."""
-    exp = F.regexp_extract(text, r"E(-?\d+)$", 1).try_cast("int")
-    mantissa = F.regexp_replace(F.regexp_extract(text, r"^(-?\d\.\d+)E", 1), r"\.0$", "")
-    sci = F.concat(
-        mantissa, F.lit("e"), F.when(exp < 0, F.lit("-")).otherwise(F.lit("+")),
-        F.lpad(F.abs(exp).cast("string"), 2, "0"),
-    )
-    plain = plain_number_text(text.try_cast("double"))
-    return (
-        F.when(~text.rlike(_JAVA_SCI), text)
-        .when((exp >= -4) & (exp < 16), plain)
-        .otherwise(sci)
-    )
-
-
 def plain_number_texts(values: Column) -> Column:
     """``plain_number_text`` over every element of an array of doubles.
 

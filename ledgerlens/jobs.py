@@ -340,10 +340,14 @@ def point_in_time_kpis_job(spark: SparkSession, source_dir: str, as_of_dates=Non
 # --- documents ------------------------------------------------------------------------
 
 def companyfacts_scan_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Observations of every readable company-facts landing, as text."""
-    from ledgerlens.sources.companyfacts import companyfacts_scan
+    """Observations of every readable company-facts landing, as text; unreadable files
+    are written to ``quarantine_files`` in a new folder under ``spark.checkpoint.dir``."""
+    from ledgerlens.session import new_work_dir
+    from ledgerlens.sources.companyfacts import companyfacts_scan, unreadable_documents
 
-    return companyfacts_scan(Tables(spark, source_dir).companyfacts_docs).drop("doc_pos")
+    docs = Tables(spark, source_dir).companyfacts_docs
+    unreadable_documents(docs).write.parquet(f"{new_work_dir(spark, 'companyfacts')}/quarantine_files")
+    return companyfacts_scan(docs).drop("doc_pos")
 
 
 def fact_typing_job(spark: SparkSession, source_dir: str) -> DataFrame:

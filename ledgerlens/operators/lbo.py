@@ -1,7 +1,7 @@
 """Leveraged-buyout returns for every comps target under every scenario.
 
 The formulas are the model sheet's, evaluated for all targets at once by
-crossing the (small, fixed) scenario table with the targets.  Cell errors become
+joining every target with every row of the scenario table.  Cell errors become
 NULL: MOIC when entry equity is zero, IRR when MOIC is NULL or negative or the
 holding period is zero.  The interest rate is carried but used by no formula.
 """
@@ -78,18 +78,8 @@ def with_scenarios(targets: DataFrame, rows: list[dict]) -> DataFrame:
 
 
 def lbo_returns(comps: DataFrame, scenarios: DataFrame) -> DataFrame:
-    """One row per (request, scenario).  The scenario table is configuration with a
-    handful of rows; it is read once (size-checked) and inlined."""
-    from ledgerlens.plans.sizing import collect_config
-
-    rows = [r.asDict() for r in collect_config(with_defaults(scenarios))]
-    if not rows:
-        return comps_targets(comps).limit(0).select(
-            "request_id", "target", F.lit(None).cast("string").alias("scenario"), "ebitda",
-            F.lit(None).cast("double").alias("interest_rate"),
-            *[F.lit(None).cast("double").alias(k) for k in LBO_OUTPUTS],
-        )
-    grid = with_scenarios(comps_targets(comps), rows)
+    """One row per (request, scenario); every target is valued under every scenario."""
+    grid = comps_targets(comps).crossJoin(with_defaults(scenarios))
     f = lbo_formulas(F.col("ebitda"))
     return grid.select(
         "request_id", "target", "scenario", "ebitda", "interest_rate",

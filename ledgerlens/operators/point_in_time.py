@@ -59,7 +59,7 @@ def point_in_time_kpis(
             F.col("next_bucket").isNull() | (d < F.col("next_bucket"))))).alias("as_of"),
         F.col("win.p.val").alias("val"),
     )
-    mapped = expanded.join(F.broadcast(rules), ["taxonomy", "tag"]).repartition("cik")
+    mapped = expanded.join(rules, ["taxonomy", "tag"]).repartition("cik")
     coalesced = mapped.groupBy("as_of", "cik", "period", "line", "period_end").agg(
         F.min_by("val", "priority").alias("val")
     )

@@ -31,7 +31,7 @@ def duration_values(facts: DataFrame, rules: DataFrame) -> DataFrame:
     highest-priority tag, with its length in months (3, 6, 9 or 12)."""
     lines = rules.where(F.col("line").isin(*TTM_SOURCE_LINES))
     f = with_period(facts).where(F.col("val").isNotNull() & F.col("period_start").isNotNull())
-    mapped = f.join(F.broadcast(lines), ["taxonomy", "tag"])
+    mapped = f.join(lines, ["taxonomy", "tag"])
     months = F.round(F.months_between(F.date_add("period_end", 1), "period_start")).cast("int")
     key = F.struct(
         (-F.col("priority")).alias("p"), effective_filed().alias("f"),

@@ -28,7 +28,7 @@ UNLISTED_UNIT_RANK = 2**31 - 1
 
 def _with_unit_rank(facts: DataFrame, unit_ranks: DataFrame, mapping_name: str) -> DataFrame:
     ranks = unit_rank_table(unit_ranks, mapping_name)
-    return facts.join(F.broadcast(ranks), "unit", "left").withColumn(
+    return facts.join(ranks, "unit", "left").withColumn(
         "unit_rank", F.coalesce("unit_rank", F.lit(UNLISTED_UNIT_RANK))
     )
 
@@ -90,14 +90,14 @@ def tag_to_line(facts: DataFrame, tag_mappings: DataFrame, mapping_name: str = D
     """One row per fact with a period and per matching rule (a tag may feed several lines)."""
     rules = mapping_rules(tag_mappings, mapping_name)
     return with_period(facts, period_forms).join(
-        F.broadcast(rules), ["taxonomy", "tag"], "inner"
+        rules, ["taxonomy", "tag"], "inner"
     ).select(*ARRIVAL, "cik", "period", "period_end", "line", "priority",
              "taxonomy", "tag", "unit", "val")
 
 
 def line_coalesce_from_resolved(resolved: DataFrame, rules: DataFrame) -> DataFrame:
     """Per (cik, period, line, period_end): the lowest-priority tag's resolved value."""
-    mapped = resolved.join(F.broadcast(rules), ["taxonomy", "tag"], "inner").repartition("cik")
+    mapped = resolved.join(rules, ["taxonomy", "tag"], "inner").repartition("cik")
     return mapped.groupBy("cik", "period", "line", "period_end").agg(
         F.min_by(F.struct("val", "tag", "unit", "accn", "filed"), F.col("priority")).alias("w")
     ).select("cik", "period", "line", "period_end", "w.val", "w.tag", "w.unit", "w.accn", "w.filed")

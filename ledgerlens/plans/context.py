@@ -3,8 +3,8 @@
 ``Filings`` derives, lazily and once per instance, the pieces most jobs need:
 companies from the directory, stored facts, line-coalesced statements, KPIs,
 pack members and the quote snapshot.  Jobs that only concern the companies of
-the pack requests prune the fact scan to those companies first (a broadcast
-semi-join behind a size check), so the heavy shuffles only see relevant rows.
+the pack requests prune the fact scan to those companies first by a semi-join,
+so the later shuffles only see relevant rows.
 """
 
 from __future__ import annotations
@@ -20,7 +20,6 @@ from ledgerlens.operators.companies import directory_sync
 from ledgerlens.operators.facts import accepted_facts, concept_filter_for
 from ledgerlens.operators.members import member_tickers, peer_set, ticker_resolve
 from ledgerlens.operators.resolution import latest_per_end, line_coalesce_from_resolved
-from ledgerlens.plans.sizing import broadcast_if_small
 from ledgerlens.sources.mappings import DEFAULT_MAPPING, mapping_rules
 from ledgerlens.sources.quotes import quote_snapshot
 from ledgerlens.tables import Tables
@@ -61,9 +60,7 @@ class Filings:
         """Accepted facts, optionally pruned to some concepts and companies before the dedup."""
         rows = self.tables.fact_rows
         if ciks is not None:
-            small = broadcast_if_small(ciks.select("cik").distinct())
-            if small is not None:
-                rows = rows.join(small, "cik", "left_semi")
+            rows = rows.join(ciks.select("cik"), "cik", "left_semi")
         return accepted_facts(rows, concept_filter, extra=extra)
 
     def resolved(self, ciks: DataFrame | None = None, mapped_only: bool = True, period_forms=None) -> DataFrame:

@@ -15,7 +15,6 @@ from pyspark.sql.window import Window
 from ledgerlens.functions.numbers import plain_number_text, plain_number_texts
 from ledgerlens.operators.kpis import KPI_COLUMNS
 from ledgerlens.operators.lbo import LBO_DEFAULTS, LBO_OUTPUTS, lbo_formulas, with_defaults, with_scenarios
-from ledgerlens.plans.sizing import collect_config
 from ledgerlens.sources.mappings import STANDARD_LINES
 
 # Export labels of the comps columns, in sheet order.
@@ -177,7 +176,7 @@ def model_tables(comps: DataFrame, history: DataFrame, companies: DataFrame, sce
     )
 
     # the base scenario's inputs, or the defaults when the table has no base row
-    base = collect_config(with_defaults(scenarios).where(F.col("scenario") == BASE_SCENARIO).limit(1))
+    base = with_defaults(scenarios).where(F.col("scenario") == BASE_SCENARIO).head(1)
     inputs = base[0].asDict() if base else {"scenario": BASE_SCENARIO, **LBO_DEFAULTS}
     with_inputs = with_scenarios(targets, [inputs])
     f = lbo_formulas(F.col("ebitda"))

@@ -38,8 +38,7 @@ def mapping_table(
     rules = mapping_rules(tag_mappings, mapping_name)
     if rules.limit(1).count() == 0:
         raise ValueError(f"unknown or empty mapping {mapping_name!r}")
-    from ledgerlens.plans.sizing import collect_config
-
-    ranked = collect_config(unit_rank_table(unit_ranks, mapping_name).orderBy("unit_rank", "unit"))
-    units = [r["unit"] for r in ranked] or DEFAULT_UNITS
-    return rules.withColumn("units", F.array(*[F.lit(u) for u in units]))
+    ranked = F.sort_array(F.collect_list(F.struct("unit_rank", "unit")))["unit"]
+    units = unit_rank_table(unit_ranks, mapping_name).agg(
+        F.when(F.count("*") > 0, ranked).otherwise(F.array(*map(F.lit, DEFAULT_UNITS))).alias("units"))
+    return rules.crossJoin(units)  # one row

@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 
 from ledgerlens import jobs
+from ledgerlens.operators.lbo import LBO_DEFAULTS, lbo_returns
 from tests.builders import D, base_tables, fact, payload, write_folder
 
 
@@ -71,6 +72,16 @@ def test_completeness_and_status(spark, case_dir):
     assert (status[2].status, status[2].target, status[2].n_incomplete) == ("unknown_target", "NOPE", None)
 
 
+def test_every_scenario_of_a_long_table_is_valued(spark):
+    comps = spark.createDataFrame([(1, "AA", 0, 10.0), (1, "BB", 1, 5.0)], "request_id long, target string, pos int, ttm_ebitda double")
+    inputs = [f"cast(null AS double) AS {k}" for k in LBO_DEFAULTS if k != "entry_multiple"]
+    scenarios = spark.range(10_001).selectExpr("cast(id AS string) AS scenario", "cast(id AS double) AS entry_multiple", *inputs)
+    got = lbo_returns(comps, scenarios)
+    assert got.count() == 10_001
+    assert got.where("scenario = '10000'").first().entry_ev == 100_000.0
+    assert lbo_returns(comps, scenarios.limit(0)).count() == 0
+
+
 def test_lbo_default_scenario(spark, case_dir):
     r = jobs.lbo_returns_job(spark, case_dir).collect()[0]
     assert r.entry_ev == 800.0 and r.entry_debt == 400.0 and r.entry_equity == 400.0

@@ -10,7 +10,7 @@ import tempfile
 import pytest
 
 from ledgerlens import jobs
-from ledgerlens.sources.companyfacts import companyfacts_scan, fact_quarantine, fact_typing
+from ledgerlens.sources.companyfacts import companyfacts_scan, fact_quarantine, fact_typing, unreadable_documents
 from tests.conftest import data_dir, duck_for
 
 
@@ -79,6 +79,31 @@ def test_typing_rules(spark):
     assert typed[0].fy == 2024 and typed[0].cik == 7
 
 
+def test_misshapen_nodes_lose_only_themselves_and_numbers_keep_their_spelling(spark):
+    # made-up documents: each has a good concept beside a node of the wrong shape
+    good = '{"units": {"USD": [{"val": 1.10}, {"val": 1e5, "accn": "a,5,b \\" 7"}, {"val": 123456789.123456789}]}}'
+    bad = ['"A": {"units": []}', '"A": {"units": {"EUR": 7}}', '"A": {"units": {"EUR": {"val": 1}}}', '"A": 5', '"A": [1, 2]', '"A": null']
+    bodies = ['{"cik": 7, "facts": {"g": {%s, "T": %s}}}' % (b, good) for b in bad]
+    bodies += ['{"cik": 7, "facts": {"f": %s, "g": {"T": %s}}}' % (f, good) for f in ('"x"', "[1]", "3", "null")]
+    unreadable = [bodies[0][:-1], '{"cik": 07, "facts": {}}', '{"cik": 7} {"cik": 8}', "[1]", "", '{"facts": {}}']
+    docs = spark.createDataFrame(
+        [(f"{i}.json", dt.datetime(2026, 1, 1), b) for i, b in enumerate(bodies + ['{"cik": 7, "facts": []}'] + unreadable)],
+        "file_name string, landed_at timestamp, body string")
+    rows = companyfacts_scan(docs).orderBy("file_name", "obs_pos").collect()
+    assert {r.file_name for r in rows} == {f"{i}.json" for i in range(len(bodies))}
+    assert [r.val_text for r in rows] == ["1.10", "1e5", "123456789.123456789"] * len(bodies)
+    assert {r.accn for r in rows} == {None, 'a,5,b " 7'} and {r.cik for r in rows} == {7}
+    reasons = {r.file_name: r.reason for r in unreadable_documents(docs).collect()}
+    first = len(bodies) + 1
+    assert reasons == {f"{first + i}.json": "not_json" for i in range(5)} | {f"{first + 5}.json": "no_cik"}
+
+
+def test_elements_that_are_no_observations_keep_their_place(spark):
+    body = '{"cik": 7, "facts": {"g": {"T": {"units": {"USD": ["x", {"val": 3}, null, {"val": 4}]}}}}}'  # made up
+    docs = spark.createDataFrame([("a.json", dt.datetime(2026, 1, 1), body)], "file_name string, landed_at timestamp, body string")
+    assert {r.obs_pos: r.val_text for r in companyfacts_scan(docs).collect()} == {0: None, 1: "3", 2: None, 3: "4"}
+
+
 def test_submissions_keyed(spark):
     source = data_dir("sf0.01")
     rows = jobs.submissions_scan_job(spark, source).collect()

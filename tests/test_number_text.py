@@ -1,10 +1,10 @@
-"""Number text rules used by the exports and the document scan."""
+"""Number text rules used by the exports."""
 
 from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.numbers import json_number_text, plain_number_text, safe_div
+from ledgerlens.functions.numbers import plain_number_text, safe_div
 from ledgerlens.functions.text import clean_ticker, split_ticker_list
 
 VALUES = [0.0, -0.0, 1.0, 0.1, 0.30000000000000004, 123.456, 1e7, 1.5e10, 16235000.0, 2.5e-5,
@@ -27,12 +27,6 @@ def test_plain_number_text(spark):
             assert float(t) == x
 
 
-def test_json_number_text(spark):
-    df = spark.createDataFrame([("1.6235E7",), ("4031000.0",), ("2025",), ("1.0E16",), ("2.5E-5",), ("n/a",)], "t string")
-    got = [r.s for r in df.select(json_number_text(F.col("t")).alias("s")).collect()]
-    assert got == ["16235000.0", "4031000.0", "2025", "1e+16", "2.5e-05", "n/a"]
-
-
 def test_safe_div(spark):
     df = spark.createDataFrame([(1.0, 0.0), (1.0, None), (-3.0, 2.0), (None, 2.0)], "a double, b double")
     assert [r.q for r in df.select(safe_div(F.col("a"), F.col("b")).alias("q")).collect()] == [None, None, -1.5, None]
