@@ -1,17 +1,18 @@
 """License notices by conditional compression.
 
-A candidate block is compressed once alone and once with each template as raw
-zstandard dictionary; the template that saves most is the likeliest license.  The
-winner is confirmed by the words in which block and template differ, so that near
-names (BY and BY-NC, version 2 and 3) stay apart.
+Around every word that hints at a license, the stretch closest to each template is
+looked up.  A template is confirmed by the words that tell licenses apart, so that near
+names (BY and BY-NC, GPL and LGPL) do not mix, while at most a third of its words may
+be others.  Among the confirmed ones the likeliest license is that of the template
+which saves most when the stretch is compressed with it as raw zstandard dictionary.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
-from difflib import SequenceMatcher
-from functools import lru_cache
+from functools import cache
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -19,92 +20,142 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Wording of common notices, by SPDX identifier or family; ``#`` stands for any number.
+#: Licenses that notices refer to by name; ``#`` stands for any number.
+NAMES = [
+    ("MIT", "the MIT License"),
+    ("Apache", "the Apache License, Version #"),
+    ("GPL", "the GNU General Public License, version #"),
+    ("LGPL", "the GNU Lesser General Public License, version #"),
+    ("AGPL", "the GNU Affero General Public License, version #"),
+    ("BSD", "the BSD License"),
+    ("MPL", "the Mozilla Public License, v. #"),
+    *((f"CC-{code}", f"CC {code} #") for code in ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")),
+    ("CC-BY", "a Creative Commons Attribution # International License"),
+    ("CC-BY-SA", "a Creative Commons Attribution-ShareAlike # International License"),
+    ("CC-BY-ND", "a Creative Commons Attribution-NoDerivatives # International License"),
+    ("CC-BY-NC", "a Creative Commons Attribution-NonCommercial # International License"),
+    ("CC-BY-NC-SA", "a Creative Commons Attribution-NonCommercial-ShareAlike # International License"),
+    ("CC-BY-NC-ND", "a Creative Commons Attribution-NonCommercial-NoDerivatives # International License"),
+]
+
+_FREE = ("This {} is free software: you can redistribute it and/or modify it under the terms of the GNU {} License "
+         "as published by the Free Software Foundation, either version # of the License")
+
+#: Wording of common notices, by SPDX identifier or family.
 TEMPLATES = [
-    ("MIT", "Released under the MIT License."),
+    *((license, f"under {name}") for license, name in NAMES),
+    *((license, f"under the terms of {name}") for license, name in NAMES),
+    *((license, f"or {name}") for license, name in NAMES),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction."),
-    ("Apache", "Licensed under the Apache License, Version #."),
     ("Apache", "You may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-#"),
-    ("GPL", "This work is licensed under the GNU General Public License, version #."),
-    ("GPL", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation."),
-    ("LGPL", "This library is licensed under the GNU Lesser General Public License, version #."),
-    ("AGPL", "This program is licensed under the GNU Affero General Public License, version #."),
+    ("GPL", _FREE.format("program", "General Public")),
+    ("LGPL", _FREE.format("library", "Lesser General Public")),
+    ("AGPL", _FREE.format("program", "Affero General Public")),
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met."),
-    ("BSD", "Released under the BSD License."),
     ("MPL", "This Source Code Form is subject to the terms of the Mozilla Public License, v. #."),
-    ("CC-BY", "Licensed under CC BY #."),
-    ("CC-BY-SA", "Licensed under CC BY-SA #."),
-    ("CC-BY-ND", "Licensed under CC BY-ND #."),
-    ("CC-BY-NC", "Licensed under CC BY-NC #."),
-    ("CC-BY-NC-SA", "Licensed under CC BY-NC-SA #."),
-    ("CC-BY-NC-ND", "Licensed under CC BY-NC-ND #."),
-    ("CC-BY", "This work is licensed under a Creative Commons Attribution # International License."),
-    ("CC-BY-SA", "This work is licensed under a Creative Commons Attribution-ShareAlike # International License."),
-    ("CC-BY-NC", "This work is licensed under a Creative Commons Attribution-NonCommercial # International License."),
     ("CC0", "To the extent possible under law, the author has waived all copyright and related rights to this work."),
     ("proprietary", "Copyright # All rights reserved."),
+    ("proprietary", "All rights reserved."),
 ]
 
-#: Words without which a block is no candidate.
-CUES = r"(?i)licen[sc]e|copyright|\(c\)|©|rights reserved|permission is hereby|redistribution and use|free software"
+#: Words that make a variant of a license, also right after the rest of its name.
+VARIANTS = {"lesser", "affero", "nc", "nd", "sa", "noncommercial", "noderivatives", "sharealike"}
+
+#: Words that tell licenses apart: a notice has exactly those of its template.
+TELLING = VARIANTS | {"mit", "apache", "gnu", "bsd", "mozilla", "cc", "creative"}
+
+#: Words that a notice must have if its template does.
+NAMING = TELLING | {"under", "or", "attribution", "all", "rights", "reserved"}
+
+#: Hints at a license, each a single word, because a notice may be wrapped anywhere.
+CUES = r"(?i)licen[sc]e|copyright|\(c\)|©|reserved|hereby|redistribution|\bcc\b"
 
 NOTICE = "struct<license:string,notice:string,version:string,start:long,saved:int,different_words:int>"
 
+WORD = re.compile(r"\d+(?:\.\d+)*|[^\W\d_]+")
+
 
-def _plain(text: str) -> str:
-    return re.sub(r"\d+(?:\.\d+)*", "#", text)
+def _plain(word: str) -> str:
+    return "#" if word[0].isdigit() else word.lower().replace("licence", "license")
 
 
-def _words(text: str) -> list[str]:
-    return re.findall(r"[\w#-]+", _plain(text).lower())
+@cache
+def _templates() -> list[tuple[str, list[str], set[str]]]:
+    """Of every template: license, words, and those that its notices must have."""
+    split = [(license, [_plain(w) for w in WORD.findall(text.replace("#", "0"))]) for license, text in TEMPLATES]
+    return [(license, words, NAMING.intersection(words)) for license, words in split]
 
 
-@lru_cache(maxsize=1)
-def _compressors() -> list[zstandard.ZstdCompressor]:
+@cache
+def _compressor(template: int | None) -> zstandard.ZstdCompressor:
+    """With a template as dictionary, or with none."""
     options = {"level": 19, "write_content_size": False, "write_checksum": False, "write_dict_id": False}
-    raw = zstandard.DICT_TYPE_RAWCONTENT
-    return [zstandard.ZstdCompressor(**options)] + [
-        zstandard.ZstdCompressor(**options, dict_data=zstandard.ZstdCompressionDict(t.encode().rjust(8), dict_type=raw))
-        for _, t in TEMPLATES]
-
-
-def different_words(block: list[str], template: list[str]) -> int:
-    """Words to add, drop or change to turn the closest stretch of the block into the template."""
-    same = [m for m in SequenceMatcher(None, block, template, autojunk=False).get_matching_blocks() if m.size]
-    if not same:
-        return len(template)
-    matched = sum(m.size for m in same)
-    stretch = same[-1].a + same[-1].size - same[0].a
-    return max(stretch, len(template)) - matched
-
-
-def match_block(block: str, ranked: int = 3) -> tuple[str, int, int] | None:
-    """(license, bytes saved, different words) of a block, or None where none is confirmed.
-
-    The ``ranked`` best templates by size reduction are compared word by word; the one
-    with the fewest differences wins if they are at most a tenth of its words.
-    """
-    data, words = _plain(block).encode(), _words(block)
-    alone, *given = (len(c.compress(data)) for c in _compressors())
-    order = sorted(range(len(TEMPLATES)), key=lambda i: (given[i], i))[:ranked]
-    differences = [(different_words(words, _words(TEMPLATES[i][1])), rank, i) for rank, i in enumerate(order)]
-    fewest, _, i = min(differences)
-    if alone - given[i] <= 0 or fewest * 10 > len(_words(TEMPLATES[i][1])):
+    if template is not None:
+        content = " ".join(_templates()[template][1]).encode().rjust(8)
+        options["dict_data"] = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    return zstandard.ZstdCompressor(**options)
+
+
+def closest_stretch(template: list[str], words: list[str], at: int) -> tuple[int, int, int]:
+    """(different words, start, end) of the stretch of ``words`` over position ``at`` that
+    takes the fewest words to add, drop or change to become the template."""
+    before = [(0, -j) for j in range(len(words) + 1)]
+    for i, x in enumerate(template, 1):
+        row = [(i, 0)]
+        for j, y in enumerate(words, 1):
+            (d, s), (up, t), (left, u) = before[j - 1], before[j], row[-1]
+            row.append(min((d + (x != y), s), (up + 1, t), (left + 1, u)))
+        before = row
+    return min(((d, -s, j) for j, (d, s) in enumerate(before) if -s <= at < j), default=(len(template), at, at))
+
+
+def match_at(words: list[str], at: int, begin: int = 0) -> tuple[str, int, int, int, int] | None:
+    """(license, bytes saved, different words, start, end) of the notice over word ``at``
+    that starts at ``begin`` or later, or None where no template is confirmed."""
+    confirmed = []
+    around = set(words[max(begin, at - 64) : at + 64])  # no notice is longer
+    for i, (_, wanted, naming) in enumerate(_templates()):
+        allowed = len(wanted) // 3
+        if not naming <= around or sum(w not in around for w in wanted) > allowed:
+            continue
+        left = max(begin, at - len(wanted) - allowed)
+        different, start, end = closest_stretch(wanted, words[left : at + len(wanted) + allowed], at - left)
+        start, end = start + left, end + left
+        variant = end
+        while variant < len(words) and words[variant] in VARIANTS:
+            variant += 1
+        if different <= allowed and naming <= set(words[start:end]) and TELLING.intersection(words[start:variant]) <= naming:
+            confirmed.append((i, different, start, end))
+    if not confirmed:
         return None
-    return TEMPLATES[i][0], alone - given[i], fewest
+    block = " ".join(words[min(c[2] for c in confirmed) : max(c[3] for c in confirmed)]).encode()
+    alone = len(_compressor(None).compress(block))
+    saved, different, i, start, end = min(
+        (len(_compressor(i).compress(block)) - alone, different, i, start, end) for i, different, start, end in confirmed)
+    return _templates()[i][0], -saved, different, start, end
+
+
+def _scan(text: str) -> list[dict]:
+    found = []
+    spans = [(m.start(), m.end()) for m in WORD.finditer(text)]
+    words = [_plain(text[a:b]) for a, b in spans]
+    after = 0
+    for cue in re.finditer(CUES, text):
+        at = bisect_right(spans, (cue.end(), 0)) - 1
+        if at < after or not (match := match_at(words, at, after)):
+            continue
+        license, saved, different, start, after = match
+        version = next((text[a:b] for a, b in spans[start:after] if text[a].isdigit()), None)
+        found.append({"license": license, "notice": text.strip(), "version": version,
+                      "start": len(text) - len(text.lstrip()), "saved": saved, "different_words": different})
+    return found
 
 
 def find_notices(text: str) -> list[dict]:
     """The license notices of a whole text.  A block is a sentence of a line; the full
     stop inside a version number ends none."""
-    found = []
-    for m in re.finditer(r"[^\n]*?(?:[.!?](?=\s+[^\Wa-z\d_])|(?=\n)|\Z)", text):
-        block = m[0].strip()
-        if block and re.search(CUES, block) and (match := match_block(block)):
-            version = re.search(r"\d+(?:\.\d+)*", block)
-            found.append({"license": match[0], "notice": block, "version": version and version[0],
-                          "start": m.start() + len(m[0]) - len(m[0].lstrip()), "saved": match[1], "different_words": match[2]})
-    return found
+    return [notice | {"start": m.start() + notice["start"]}
+            for m in re.finditer(r"[^\n]*?(?:[.!?](?=\s+[^\Wa-z\d_])|(?=\n)|\Z)", text) for notice in _scan(m[0])]
 
 
 def license_notices(docs: DataFrame) -> DataFrame:

@@ -229,6 +229,16 @@ def test_license_notices(spark):
         (1, "CC-BY-NC-SA", "4.0"), (1, "MIT", None), (4, "Apache", "2.0")]
 
 
+@pytest.mark.parametrize(("text", "license"), [
+    ("All rights reserved.", "proprietary"), ("Some rights reserved.", None),
+    ("Copyright 2020 Acme All rights reserved.", "proprietary"), ("Licensed under the MIT License.", "MIT"),
+    ("Distributed under the terms of the BSD licence.", "BSD"), ("We read the MIT License in class.", None),
+    ("Text under CC BY-SA 4.0", "CC-BY-SA"), ("Licensed under CC BY-NC-SA.", "CC-BY-NC-SA"),
+    ("Licensed under the GNU Lesser General Public License, version 3", "LGPL")])
+def test_license_notices_in_other_words(text, license):
+    assert [x["license"] for x in licenses.find_notices(text)] == [license] * bool(license)
+
+
 def test_url_rules_and_model(spark):
     rules = [("block", "net", "/"), ("allow", "good.net", "/en/"), ("allow", "org", "/fr/")]
     verdict = urls.url_verdict(urls.F.col("url"), rules, urls.fit_addresses(urls.labelled_addresses()))
