@@ -10,7 +10,7 @@ which saves most when the stretch is compressed with it as raw zstandard diction
 from __future__ import annotations
 
 import re
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from functools import cache
 
@@ -135,10 +135,17 @@ def match_at(words: list[str], at: int, begin: int = 0) -> tuple[str, int, int,
     return _templates()[i][0], -saved, different, start, end
 
 
-def _scan(text: str) -> list[dict]:
+def find_notices(text: str) -> list[dict]:
+    """The license notices of a whole text, in order.
+
+    A notice may be wrapped over lines and sentences, with comment marks between its
+    words.  It is returned from the start of its first line or sentence to the end of its
+    last; the full stop inside a version number ends none.
+    """
     found = []
     spans = [(m.start(), m.end()) for m in WORD.finditer(text)]
     words = [_plain(text[a:b]) for a, b in spans]
+    edges = [0, *(m.end() for m in re.finditer(r"\n|[.!?](?=\s+[^\Wa-z\d_])", text)), len(text)]
     after = 0
     for cue in re.finditer(CUES, text):
         at = bisect_right(spans, (cue.end(), 0)) - 1
@@ -146,18 +153,13 @@ def _scan(text: str) -> list[dict]:
             continue
         license, saved, different, start, after = match
         version = next((text[a:b] for a, b in spans[start:after] if text[a].isdigit()), None)
-        found.append({"license": license, "notice": text.strip(), "version": version,
-                      "start": len(text) - len(text.lstrip()), "saved": saved, "different_words": different})
+        begin = edges[bisect_right(edges, spans[start][0]) - 1]
+        notice = text[begin : edges[bisect_left(edges, spans[after - 1][1])]]
+        found.append({"license": license, "notice": notice.strip(), "version": version,
+                      "start": begin + len(notice) - len(notice.lstrip()), "saved": saved, "different_words": different})
     return found
 
 
-def find_notices(text: str) -> list[dict]:
-    """The license notices of a whole text.  A block is a sentence of a line; the full
-    stop inside a version number ends none."""
-    return [notice | {"start": m.start() + notice["start"]}
-            for m in re.finditer(r"[^\n]*?(?:[.!?](?=\s+[^\Wa-z\d_])|(?=\n)|\Z)", text) for notice in _scan(m[0])]
-
-
 def license_notices(docs: DataFrame) -> DataFrame:
     """One row per notice found in ``docs`` (doc_id, text): ``doc_id``, ``license``,
     ``notice`` (its text), ``version``, ``start`` (character offset), ``saved`` (bytes)

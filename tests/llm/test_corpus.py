@@ -239,6 +239,32 @@ def test_license_notices_in_other_words(text, license):
     assert [x["license"] for x in licenses.find_notices(text)] == [license] * bool(license)
 
 
+def test_license_notices_over_several_lines():
+    text = """# Copyright (c) 2020 Acme, Inc. All rights
+# reserved.
+#
+# Redistribution and use in source and binary forms, with or without
+# modification, are permitted provided that the following conditions
+# are met: ...
+
+/* Permission is hereby granted, free of charge, to any person obtaining a copy
+ * of this software and associated documentation files (the "Software"), to deal
+ * in the Software without restriction, including without limitation the rights
+ * to use it. */
+
+    This library is free software: you can redistribute it and/or modify
+    it under the terms of the GNU Lesser General Public License as published by
+    the Free Software Foundation, either version 3 of the License, or later.
+
+Licensed under the MIT License or the Apache License,
+Version 2.0."""
+    found = licenses.find_notices(text)
+    assert [(x["license"], x["version"]) for x in found] == [
+        ("proprietary", None), ("BSD", None), ("MIT", None), ("LGPL", "3"), ("MIT", None), ("Apache", "2.0")]
+    assert all(text.startswith(x["notice"], x["start"]) for x in found)
+    assert found[1]["notice"].startswith("# Redistribution") and found[1]["notice"].endswith("are met: ...")
+
+
 def test_url_rules_and_model(spark):
     rules = [("block", "net", "/"), ("allow", "good.net", "/en/"), ("allow", "org", "/fr/")]
     verdict = urls.url_verdict(urls.F.col("url"), rules, urls.fit_addresses(urls.labelled_addresses()))
