@@ -125,8 +125,12 @@ def _repeated_strings(length: int):
         kind = string_classes(data, length)[ends[row] - ends[0] + inner]
         doc, place = table.column("doc").to_numpy()[row], table.column("place").to_numpy()[row] + inner
         order = np.lexsort((place, doc, kind))
+        same = np.zeros(len(order), bool)
+        same[1:] = kind[order[1:]] == kind[order[:-1]]
+        head = order[np.maximum.accumulate(np.where(same, 0, np.arange(len(order))))]
+        # a repeated row brings the first of a class again, at the same place
         again = np.zeros(len(order), bool)
-        again[order[1:]] = kind[order[1:]] == kind[order[:-1]]
+        again[order] = (doc[order] != doc[head]) | (place[order] != place[head])
         edge = np.flatnonzero(np.r_[True, (again[1:] != again[:-1]) | (row[1:] != row[:-1])]) if len(row) else np.zeros(0, int)
         strings = np.diff(np.r_[edge, len(row)])
         edge, strings = edge[again[edge]], strings[again[edge]]
@@ -188,7 +192,7 @@ def repeated_spans(texts: DataFrame, length: int, work: str) -> DataFrame:
     decided = spark.read.parquet(f"{work}/contexts")
     checksum = F.floor(F.col("place") / PLACE).alias("checksum")
     wanted = decided.where("NOT copy").groupBy("doc", checksum).agg(
-        F.collect_list(F.struct("place", "strings", "anchor")).alias("wanted"))
+        F.collect_set(F.struct("place", "strings", "anchor")).alias("wanted"))
     compared = (
         texts.join(wanted, ["doc", "checksum"], "left")
         .mapInArrow(_context_texts(length), "anchor long, text binary, doc long, place long")

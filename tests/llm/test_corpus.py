@@ -123,6 +123,16 @@ def test_repeated_rows_are_one_document(spark):
     assert repeats.remove_repeats(frame(spark, [])).count() == 0
 
 
+def test_repeated_rows_that_share_a_part_with_others(spark):
+    r, words = invented(12)
+    make = lambda n: " ".join(r.choice(words) for _ in range(n))
+    shared = make(60)
+    rows = [(i, f"{make(30)} {shared[10 * i :]} {make(30)}") for i in range(6)]
+    got = repeats.remove_repeats(frame(spark, rows * 3)).collect()
+    want = brute_repeats(rows, 100)
+    assert len(got) == 18 and all(bytes(x.repeats.kept) == want[x.doc_id] for x in got)
+
+
 # --- packing and token counts ---------------------------------------------------------
 
 def test_pieces_hold_every_token_once(spark):
