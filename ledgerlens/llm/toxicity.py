@@ -1,8 +1,10 @@
 """Toxicity by compression distance.
 
-Two zstandard dictionaries are trained, one on ordinary and one on toxic text.
-A document is cut into short windows; each window is compressed with both, and
-the bytes that the toxic dictionary saves over the ordinary one are its gain.
+A zstandard dictionary is trained on ordinary text.  The toxic dictionary is the same
+one with a word list behind it: the words that toxic texts use markedly more often than
+ordinary ones, found in three toxic texts at least.  A document is cut into short
+windows; each window is compressed with both, and the bytes that the toxic dictionary
+saves over the ordinary one are its gain.
 A logistic regression calibrates a document's counts of high-gain windows to a
 score between 0 and 1.
 """
@@ -32,7 +34,7 @@ GAINS = range(3, 13)
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The two dictionaries and the calibration weights; picklable, under 100 kB."""
+    """The ordinary dictionary, the toxic word list and the calibration weights; picklable, under 100 kB."""
 
     ordinary: bytes
     toxic: bytes
@@ -94,13 +96,14 @@ def _toxic_share(toxic: list[str], ordinary: list[str], least: float = 5.0) -> l
     return [" " + " ".join(w for w in re.findall(r"\w+", t.lower()) if w in chosen) for t in toxic]
 
 
-def fit_texts(texts: list[str], labels: list[int]) -> ToxicityModel:
+def fit_texts(texts: list[str], labels: list[int], ordinary_chars: int = 4000) -> ToxicityModel:
     """Fit on a sample in memory.  Repeated texts count once; two thirds of the
-    sample make the dictionaries, the rest calibrates them."""
+    sample make the dictionaries, the rest calibrates them.  The ordinary dictionary
+    is trained on the first ``ordinary_chars`` characters of each ordinary text."""
     known = sorted(dict(zip(texts, labels, strict=True)).items(), key=lambda x: hash_order(x[0]))
     make, rest = [x for i, x in enumerate(known) if i % 3], known[::3]
     toxic, ordinary = ([t for t, y in make if y == label] for label in (1, 0))
-    base = _train([t.lower()[:4000] for t in ordinary], 49_152)
+    base = _train([t.lower()[:ordinary_chars] for t in ordinary], 49_152)
     shares = _toxic_share(toxic, ordinary) if toxic and ordinary else toxic
     seen = Counter(w for t in shares for w in set(t.split()))
     extra = (" " + " ".join(w for w, _ in sorted(seen.items(), key=lambda x: (x[1], x[0]))) + " ").encode()[-8192:]
@@ -113,11 +116,13 @@ def hash_order(text: str) -> int:
     return zlib.crc32(text.encode())
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 3000, max_chars: int = 20_000) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 3000, max_chars: int = 20_000,
+                 ordinary_chars: int = 4000) -> ToxicityModel:
     """Fit on ``docs`` (doc_id, text) as ``labels`` (doc_id, toxic) mark them.
 
     The sample is bounded: of each class the ``per_class`` labelled ids that come
-    first in hash order, and of each text its first ``max_chars`` characters.
+    first in hash order, and of each text its first ``max_chars`` characters, of which
+    the ordinary dictionary is trained on ``ordinary_chars``.
     Null labels, ids and texts are left out.
     """
     marked = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).where("doc_id IS NOT NULL")
@@ -127,7 +132,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 3000, max_
         .join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id")
         .select(F.substring("text", 1, max_chars).alias("text"), "toxic").toArrow()
     )
-    return fit_texts(sample.column("text").to_pylist(), sample.column("toxic").to_pylist())
+    return fit_texts(sample.column("text").to_pylist(), sample.column("toxic").to_pylist(), ordinary_chars)
 
 
 def toxicity_score(model: ToxicityModel, text: str = "text"):

@@ -226,6 +226,12 @@ def test_toxicity_on_held_out_texts():
     assert scores[-1] == scores[-2]
 
 
+def test_ordinary_dictionary_reads_as_much_as_asked():
+    texts = [f"start{i} " + "x" * 5000 + f" end{i}" for i in range(3)]
+    assert b"end" not in toxicity.fit_texts(texts, [0] * 3).ordinary
+    assert b"end" in toxicity.fit_texts(texts, [0] * 3, ordinary_chars=6000).ordinary
+
+
 def test_toxicity_without_labels(spark):
     docs = frame(spark, [(1, "some text"), (None, None)])
     model = toxicity.fit_toxicity(docs, spark.createDataFrame([], "doc_id long, toxic int"))
