@@ -104,13 +104,13 @@ def word_histogram(ws: Column) -> Column:
 
 
 def language_references(docs: DataFrame) -> dict[str, dict[str, list[float]]]:
-    """Both histograms of each known language, summed over all its documents: at
-    most one row per language reaches the driver."""
+    """Both histograms of each language that documents state, summed over all its
+    documents: at most one row per language reaches the driver."""
     sizes = {"classes": len(OTHER_CLASSES) + 3, "words": len(VOCABULARY) + 1}
     text = F.col("text")
     both = let(words(text), lambda ws: F.concat(class_histogram(text, ws), word_histogram(ws)))
     rows = (
-        docs.where(F.col("lang").isin(list(COMMON_WORDS)) & text.isNotNull()).select("lang", both.alias("h"))
+        docs.where(F.col("lang").isNotNull() & text.isNotNull()).select("lang", both.alias("h"))
         .groupBy("lang").agg(F.array(*[F.sum(F.col("h")[i].cast("double")) for i in range(sum(sizes.values()))]).alias("h"))
         .orderBy("lang").collect()
     )
@@ -119,12 +119,16 @@ def language_references(docs: DataFrame) -> dict[str, dict[str, list[float]]]:
     return {r["lang"]: {"classes": shares(r["h"][:cut]), "words": shares(r["h"][cut:])} for r in rows}
 
 
-def divergence(histogram: Column, reference: list[float]) -> Column:
+def _shares(reference: list[float]) -> Column:
+    return F.array(*map(F.lit, reference))
+
+
+def divergence(histogram: Column, reference: Column) -> Column:
     """Jensen-Shannon distance (0 to 1) of a histogram of counts from shares; an empty histogram is at 1."""
     total = F.aggregate(histogram, F.lit(0.0), lambda t, x: t + x)
     part = lambda a, b: F.when(a > 0, a * F.log2(2 * a / (a + b))).otherwise(0.0)
     return let(total, lambda n: F.when(n == 0, 1.0).otherwise(F.sqrt(F.greatest(F.lit(0.0), F.aggregate(
-        F.zip_with(F.transform(histogram, lambda x: x / n), F.array(*map(F.lit, reference)), lambda p, q: part(p, q) + part(q, p)),
+        F.zip_with(F.transform(histogram, lambda x: x / n), reference, lambda p, q: part(p, q) + part(q, p)),
         F.lit(0.0), lambda t, x: t + x) / 2))))
 
 
@@ -137,16 +141,26 @@ def quality(
     The base rules reject texts under 10 words and texts of which over 20 % of the
     words lie in repeated 5-word windows; so null and empty texts go.  Of the rest,
     a text of ``min_words`` words or more is rejected if its nearest language is
-    further than either limit.  Without documents in a known language there is no
-    reference, and the base rules decide alone.  A column ``quality`` that ``docs``
+    further than either limit.  The nearest is looked for among the languages with
+    COMMON_WORDS; a text that states another language is compared with the characters
+    of that language only, since its common words are not known.  Without any reference
+    the base rules decide alone.  A column ``quality`` that ``docs``
     has already is replaced; repeated rows are judged alike.
     """
     references = language_references(docs)
+    known = [r for lang, r in references.items() if lang in COMMON_WORDS]
+    others = {lang: r["classes"] for lang, r in references.items() if lang not in COMMON_WORDS}
 
     def nearest(histogram: Column, name: str) -> Column:
-        if not references:
-            return F.lit(0.0)
-        return let(histogram, lambda h: F.array_min(F.array(*[divergence(h, r[name]) for r in references.values()])))
+        def distance(h: Column) -> Column:
+            near = F.array_min(F.array(*[divergence(h, _shares(r[name])) for r in known])) if known else F.lit(0.0)
+            if not others:
+                return near
+            own = F.create_map(*[c for lang, r in others.items() for c in (F.lit(lang), _shares(r))])
+            far = divergence(h, own[F.col("lang")]) if name == "classes" else F.lit(0.0)
+            return F.when(F.col("lang").isin(list(others)), far).otherwise(near)
+
+        return let(histogram, distance)
 
     def measured(text: Column, ws: Column) -> Column:
         return F.array(*[c.cast("double") for c in (

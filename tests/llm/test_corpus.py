@@ -206,6 +206,16 @@ def test_quality_counts_and_verdict(spark):
     assert not any(got[i].kept for i in (50, 51, 52, 53, 54))
 
 
+def test_quality_of_languages_without_common_words(spark):
+    r = random.Random(6)
+    word = lambda: "".join(chr(r.randint(0x627, 0x64A)) for _ in range(r.randint(2, 7)))
+    rows = [(i, " ".join(word() for _ in range(120)) + ".", "ar") for i in range(20)]
+    rows += [(20, " ".join(f"###|||{word()[:2]}" for _ in range(120)), "ar")]
+    rows += [(21, " ".join(r.choice("the of and to in is harbour water garden letter".split()) for _ in range(120)), "en")]
+    got = quality.quality(frame(spark, rows, "doc_id long, text string, lang string")).collect()
+    assert {x.doc_id for x in got if x.quality.kept} == {*range(20), 21}
+
+
 # --- toxicity, licenses, URLs ----------------------------------------------------------
 
 def test_toxicity_on_held_out_texts():
