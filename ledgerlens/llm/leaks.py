@@ -111,8 +111,7 @@ def closest_stretch(item: list[int], words: list[int]) -> tuple[int, int, int]:
 
 
 def find_leaks(data: np.ndarray, offsets: np.ndarray, items: Items) -> list[list[dict]]:
-    """Per row the leaks of its whole text, with byte offsets; a stretch
-    that a text repeats word for word once."""
+    """Per row the leaks of its whole text, with byte offsets."""
     out: list[list[dict]] = [[] for _ in range(len(offsets) - 1)]
     words, row, first, last = hashed_words(PLAIN[data], offsets)
     if len(words) < 2:
@@ -127,7 +126,10 @@ def find_leaks(data: np.ndarray, offsets: np.ndarray, items: Items) -> list[list
         if len(begin) == 0:
             continue
         same = mix(spans(begin, reach[begin]) + row[begin].astype(np.uint64))
-        begin = np.sort(begin[np.unique(same, return_index=True)[1]])
+        # a window that a text repeats is searched once, and its hits hold wherever it stands
+        _, one, window = np.unique(same, return_index=True, return_inverse=True)
+        places = np.split(begin[np.argsort(window, kind="stable")], np.cumsum(np.bincount(window))[:-1])
+        begin = begin[one]
         sizes = np.array([len(items.words[i]) for i in group.items])
         ends = np.cumsum(sizes)
         length = int(sizes.min())
@@ -137,9 +139,9 @@ def find_leaks(data: np.ndarray, offsets: np.ndarray, items: Items) -> list[list
             order = np.argsort(wanted, kind="stable")
             low, high = (np.searchsorted(wanted[order], mine, side=s) for s in ("left", "right"))
             for w in np.flatnonzero(high > low):
-                hits.update((group.items[i], int(begin[w])) for i in order[low[w] : high[w]])
+                hits.update((group.items[i], int(w)) for i in order[low[w] : high[w]])
         open_until: dict[int, int] = {}
-        for item, start in sorted(hits):
+        for item, start in sorted((item, int(start)) for item, w in hits for start in places[w]):
             # the stretch around a start covers the next starts too
             if start < open_until.get(item, -1):
                 continue
@@ -182,7 +184,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, share: float = 0.25,
 
     A leak has ``item_id``, ``start`` and ``end`` (bytes of the UTF-8 text), ``distance``
     and ``item_words``.  Words are compared without punctuation and with A-Z in lower
-    case; a stretch that a text repeats word for word counts once.  Items of fewer than ``min_words`` words (null and empty ones too) say too
+    case.  Items of fewer than ``min_words`` words (null and empty ones too) say too
     little to prove a leak and are not searched for.  Items go to the tasks in blocks of
     ``block``, so that a large benchmark needs more passes, not more memory.  Repeated
     rows repeat their leaks.  A column of ``docs`` named ``leaks`` is replaced.

@@ -320,6 +320,16 @@ def test_leaks_with_a_quarter_of_the_words_edited():
     assert not any(found[60:])
 
 
+def test_leaks_in_a_repeated_stretch_are_all_found():
+    r, words = invented(7, 3000)
+    make = lambda n: " ".join(r.choice(words) for _ in range(n))
+    item = make(20)
+    stretch = f"{make(60)} {item} {make(60)}"
+    text = f"{stretch} {make(30)} {stretch}"
+    (found,) = leaks.find_leaks(*utf8(pa.array([text])), leaks.Items([1], [item], 0.25, 6))
+    assert [text.encode()[x["start"] : x["end"]].decode() for x in found] == [item, item]
+
+
 def test_leak_offsets(spark):
     item = "Quels mots étranges, dit-elle, pour une si petite chose"
     docs = frame(spark, [(1, f"Avant. {item} Après."), (2, None), (3, "rien")])
