@@ -23,7 +23,7 @@ def ticker_sync(spark: SparkSession, ticker_directory: DataFrame, snapshot_root:
     version = uuid.uuid4().hex
     companies, conflicts = directory_sync(ticker_directory)
     companies_path = f"{snapshot_root.rstrip('/')}/companies/{version}"
-    companies.repartition(1).sortWithinPartitions("cik").write.mode("errorifexists").parquet(companies_path)
+    companies.repartitionByRange("cik").sortWithinPartitions("cik").write.mode("errorifexists").parquet(companies_path)
     conflicts.write.mode("errorifexists").parquet(f"{snapshot_root.rstrip('/')}/ticker_conflicts/{version}")
     return spark.read.parquet(companies_path)
 
