@@ -6,13 +6,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.audit import audit_documents
 from ledgerlens.llm.jaccard import similar_documents
 from ledgerlens.llm.leaks import benchmark_leaks
 from ledgerlens.llm.lengths import context_limits, length_histogram
 from ledgerlens.llm.licenses import license_notices
+from ledgerlens.llm.mixing import mix_sources
 from ledgerlens.llm.packing import pack_documents
 from ledgerlens.llm.quality import quality
 from ledgerlens.llm.repeats import remove_repeats
+from ledgerlens.llm.search import ranked_documents
 from ledgerlens.llm.toxicity import fit_toxicity, toxicity_score
 from ledgerlens.llm.urls import fit_addresses, labelled_addresses, url_verdict
 from ledgerlens.llm.warc import read_archive, write_archive
@@ -93,3 +96,19 @@ def leaked_items(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every benchmark passage in the documents."""
     docs, benchmark = (read_table(spark, source_dir, t) for t in ("documents", "benchmark"))
     return benchmark_leaks(docs.select("doc_id", "text"), benchmark).select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*")
+
+
+def filter_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each of five document filters removes in every order, per source."""
+    return audit_documents(*(read_table(spark, source_dir, t) for t in ("documents", "labels")))
+
+
+def searched_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_documents(*(read_table(spark, source_dir, t) for t in ("documents", "benchmark")))
+
+
+def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much of every document a mix of the sources by weights 5, 2 and 1 takes."""
+    return mix_sources(read_table(spark, source_dir, "documents")).select(
+        "doc_id", "size", "source_size", "target", "taken", "source", "copies")
