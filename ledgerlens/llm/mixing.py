@@ -11,6 +11,7 @@ every document keeps its own chance of being in it.
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,28 +20,32 @@ from ledgerlens.llm.quality import words
 from ledgerlens.session import new_work_dir
 
 
-def fair_levels(units: DataFrame, totals: DataFrame) -> DataFrame:
+#: Writes a small table under a name and reads it back, so that Spark knows its size and
+#: joins it without dealing the documents out by source.
+Save = Callable[[DataFrame, str], DataFrame]
+
+
+def fair_levels(units: DataFrame, totals: DataFrame, save: Save, name: str) -> DataFrame:
     """(of, level): shares out each ``total`` of ``totals`` (of, total) among its ``units``
     (of, weight, most), a unit getting the smaller of ``most`` and ``level * weight``.
 
     What a unit cannot take is shared again by weight among the others, until none is
     above its limit.  Each round is one sum per group.
     """
-    levels = totals.select("of", "total", F.lit(0.0).alias("level"))
-    while True:
+    levels = save(totals.select("of", "total", F.lit(0.0).alias("level")), name)
+    for turn in count(1):
         full = F.col("most") <= F.col("level") * F.col("weight")
         sums = units.join(levels, "of").groupBy("of", "total", "level").agg(
             F.coalesce(F.sum(F.when(full, F.col("most"))), F.lit(0)).alias("taken"),
             F.sum(F.when(~full, F.col("weight"))).alias("left"))
         higher = F.when(F.col("left") > 0, (F.col("total") - F.col("taken")) / F.col("left"))
-        levels = sums.select("of", "total", F.col("level").alias("old"),
-                             F.greatest("level", higher).alias("level")).checkpoint()
+        levels = save(sums.select("of", "total", F.col("level").alias("old"), F.greatest("level", higher).alias("level")), f"{name}-{turn}")
         if levels.where("level > old").isEmpty():
             return levels.select("of", "level")
         levels = levels.drop("old")
 
 
-def source_targets(sizes: DataFrame, weights: list[int], share: float, max_copies: int) -> DataFrame:
+def source_targets(sizes: DataFrame, weights: list[int], share: float, max_copies: int, save: Save) -> DataFrame:
     """(of, source_size, documents, target) for each source of ``sizes`` (source, of, size).
 
     Sources in code point order, null last, have the ``weights`` in turn and get ``share``
@@ -50,19 +55,21 @@ def source_targets(sizes: DataFrame, weights: list[int], share: float, max_copie
     sources = sizes.groupBy("source", "of").agg(F.sum("size").alias("source_size"), F.count("*").alias("documents"))
     place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
     weight = F.element_at(F.array(*map(F.lit, weights)), (place % len(weights) + 1).cast("int"))
-    sources = sources.withColumns({"weight": weight, "most": F.col("source_size") * max_copies}).checkpoint()
+    sources = sources.withColumns({"weight": weight, "most": F.col("source_size") * max_copies})
+    sources = save(sources, "weights")
     whole = F.lit("whole corpus").alias("of")
     levels = fair_levels(sources.select(whole, "weight", "most"),
-                         sources.groupBy(whole).agg((F.sum("source_size") * share).alias("total")))
-    return sources.crossJoin(levels.select("level")).select(  # one level
-        "of", "source_size", "documents", F.least(F.col("most").cast("double"), F.col("level") * F.col("weight")).alias("target"))
+                         sources.groupBy(whole).agg((F.sum("source_size") * share).alias("total")), save, "target")
+    level = sum(row["level"] for row in levels.collect())  # one row, none without sources
+    return sources.select(
+        "of", "source_size", "documents", F.least(F.col("most").cast("double"), level * F.col("weight")).alias("target"))
 
 
 def odds(p: Column) -> Column:
     return p / (1 - p)
 
 
-def fixed_size_sample(docs: DataFrame, rest: DataFrame, save: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+def fixed_size_sample(docs: DataFrame, rest: DataFrame, save: Save) -> DataFrame:
     """``docs`` (of, size, ratio) with ``drawn``: in each source the smallest ratios whose
     sizes fit into its ``rest`` (of, rest, documents).  A null ratio is never drawn.
 
@@ -126,11 +133,10 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share: fl
     draw = (F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 50)) + 0.5) / float(1 << 50)
     sizes = save(docs.select("doc_id", "source", of.alias("of"), F.size(words(F.col("text"))).cast("long").alias("size"),
                              liking.alias("liking"), draw.alias("draw")), "sizes")
-    sources = save(source_targets(sizes, list(weights), share, max_copies), "sources")
+    sources = save(source_targets(sizes, list(weights), share, max_copies, save), "sources")
     levels = fair_levels(
         sizes.select("of", (F.col("liking") * F.col("size")).alias("weight"), (F.col("size") * max_copies).alias("most")),
-        sources.select("of", F.col("target").alias("total")))
-    levels = save(levels, "levels")
+        sources.select("of", F.col("target").alias("total")), save, "level")
 
     expected = F.least(F.lit(float(max_copies)), F.col("level") * F.col("liking"))
     whole = F.floor(expected + 1e-9)  # 2 copies may come out as 1.9999999999
