@@ -528,3 +528,35 @@ def dcf_valuation_job(spark: SparkSession, source_dir: str) -> DataFrame:
         driver_projections(coalesced), f.comps, f.companies,
         kpi_ops.company_kpis(coalesced), historical_drivers(coalesced),
     )
+
+
+def valuation_range_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Enterprise value range of every comps target by peer multiples and by discounted cash flow."""
+    from ledgerlens.operators.projections import (
+        driver_projections, historical_drivers, projected_cash_flows, valuation_range,
+    )
+
+    f = Filings(spark, source_dir)
+    coalesced = f.member_coalesced
+    return valuation_range(f.comps, f.companies, projected_cash_flows(driver_projections(coalesced), historical_drivers(coalesced)))
+
+
+# --- traceability ---------------------------------------------------------------------------
+
+def comps_lineage_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The filed values and vendor quotes behind every comps row."""
+    from ledgerlens.operators.lineage import comps_lineage
+
+    f = Filings(spark, source_dir)
+    return comps_lineage(f.comps, f.measures, f.member_coalesced)
+
+
+def mapping_change_impact_job(spark: SparkSession, source_dir: str, old_mapping: str = "standard",
+                              new_mapping: str = "extended") -> DataFrame:
+    """Statement values that a switch from one tag mapping to another would add, remove or change."""
+    from ledgerlens.operators.facts import concept_filter_for
+    from ledgerlens.operators.mapping_impact import both_rules, mapping_change_impact
+
+    f = Filings(spark, source_dir)
+    concepts = concept_filter_for(both_rules(f.tables.tag_mappings, (old_mapping, new_mapping)))
+    return mapping_change_impact(f.facts(concepts), f.tables.tag_mappings, f.tables.unit_ranks, old_mapping, new_mapping)

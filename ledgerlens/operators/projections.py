@@ -9,7 +9,7 @@ free cash flow of every comps target.  All are set-based over every company.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -151,26 +151,44 @@ def driver_projections(coalesced: DataFrame, years: int = PROJECTION_YEARS) -> D
     ).select("cik", "horizon", "period_end", "v.line", "v.value").where(F.col("value").isNotNull())
 
 
-def dcf_valuation(projections: DataFrame, comps: DataFrame, companies: DataFrame, kpis: DataFrame,
-                  drivers: DataFrame, wacc: float = WACC, terminal_growth: float = TERMINAL_GROWTH) -> DataFrame:
-    """Per comps request: enterprise and equity value of the target from projected
-    unlevered free cash flow (EBIT after tax + D&A - capex), WACC and terminal growth."""
+def projected_cash_flows(projections: DataFrame, drivers: DataFrame) -> DataFrame:
+    """Unlevered free cash flow per company and horizon: EBIT after tax + D&A - capex."""
     wide = projections.groupBy("cik", "horizon").pivot("line", ["operating_income", "da", "capex"]).agg(F.max("value"))
-    fcf = wide.join(drivers.select("cik", "tax_rate"), "cik").select(
+    return wide.join(drivers.select("cik", "tax_rate"), "cik").select(
         "cik", "horizon",
         (F.col("operating_income") * (1 - F.col("tax_rate")) + F.coalesce("da", F.lit(0.0))
          - F.coalesce("capex", F.lit(0.0))).alias("fcf"),
     )
-    years = fcf.agg(F.max("horizon")).first()[0] or PROJECTION_YEARS
-    disc = F.pow(F.lit(1 + wacc), F.col("horizon"))
-    ev = fcf.groupBy("cik").agg(
-        F.sum(F.col("fcf") / disc).alias("pv_fcf"),
-        F.max(F.when(F.col("horizon") == years, F.col("fcf"))).alias("last_fcf"),
-        F.count("fcf").alias("n_years"),
-    ).withColumn(
-        "pv_terminal",
-        F.col("last_fcf") * (1 + terminal_growth) / (wacc - terminal_growth) / F.pow(F.lit(1 + wacc), F.lit(years)),
-    ).withColumn("enterprise_value", F.col("pv_fcf") + F.col("pv_terminal"))
+
+
+def present_values(cash_flows: DataFrame, rates: dict[str, tuple[float, float]]) -> DataFrame:
+    """Per company and named pair of (WACC, terminal growth), a struct column with the
+    present values ``flows`` and ``terminal`` and their sum ``total``.
+
+    All pairs come from one pass over the cash flows; the terminal value grows from the
+    last year projected.
+    """
+    for wacc, growth in rates.values():
+        if wacc <= growth:
+            raise ValueError(f"WACC {wacc} must exceed terminal growth {growth}")
+    discounted = {w: F.sum(F.col("fcf") / F.pow(F.lit(1 + w), F.col("horizon"))) for w in {w for w, _ in rates.values()}}
+    last = F.max(F.struct("horizon", "fcf")).alias("last")
+    sums = cash_flows.groupBy("cik").agg(last, *[c.alias(f"flows_{w}") for w, c in discounted.items()])
+
+    def value(name: str, wacc: float, growth: float) -> Column:
+        flows = F.col(f"`flows_{wacc}`")
+        terminal = F.col("last.fcf") * (1 + growth) / (wacc - growth) / F.pow(F.lit(1 + wacc), F.col("last.horizon"))
+        return F.struct(flows.alias("flows"), terminal.alias("terminal"), (flows + terminal).alias("total")).alias(name)
+
+    return sums.select("cik", *[value(name, *pair) for name, pair in rates.items()])
+
+
+def dcf_valuation(projections: DataFrame, comps: DataFrame, companies: DataFrame, kpis: DataFrame,
+                  drivers: DataFrame, wacc: float = WACC, terminal_growth: float = TERMINAL_GROWTH) -> DataFrame:
+    """Per comps request: enterprise and equity value of the target from projected
+    unlevered free cash flow, WACC and terminal growth."""
+    ev = present_values(projected_cash_flows(projections, drivers), {"pv": (wacc, terminal_growth)}).select(
+        "cik", F.col("pv.flows").alias("pv_fcf"), F.col("pv.terminal").alias("pv_terminal"), F.col("pv.total").alias("enterprise_value"))
     targets = comps.where(F.col("pos") == 0).select("request_id", "target", "market_cap")
     t = targets.join(companies.select(F.col("ticker").alias("target"), "cik"), "target")
     return t.join(ev, "cik", "left").join(kpis.select("cik", "cash", "total_debt"), "cik", "left").select(
@@ -178,3 +196,38 @@ def dcf_valuation(projections: DataFrame, comps: DataFrame, companies: DataFrame
         (F.col("enterprise_value") - F.coalesce("total_debt", F.lit(0.0)) + F.coalesce("cash", F.lit(0.0))).alias("equity_value"),
         "market_cap",
     ).withColumn("upside", F.try_divide(F.col("equity_value"), F.when(F.col("market_cap") != 0, F.col("market_cap"))) - 1)
+
+
+# --- valuation summary ------------------------------------------------------------------
+
+def valuation_range(comps: DataFrame, companies: DataFrame, cash_flows: DataFrame,
+                    waccs: tuple[float, ...] = (0.09, WACC, 0.11),
+                    terminal_growths: tuple[float, ...] = (0.02, TERMINAL_GROWTH, 0.04)) -> DataFrame:
+    """Low, mid and high enterprise value of every comps target by three methods, beside its market value.
+
+    ``ev_revenue`` and ``ev_ebitda`` apply the lowest, median and highest positive multiple
+    of the peers to the target's own figure, which must be positive.  ``dcf`` discounts the
+    projected cash flows at the middle rates, and at all pairs of rates for the range.  A
+    method that lacks an input has NULLs.
+    """
+    grid = {f"pv_{i}_{j}": (w, g) for i, w in enumerate(waccs) for j, g in enumerate(terminal_growths)}
+    totals = [F.col(name)["total"] for name in grid]
+    mid = totals[len(waccs) // 2 * len(terminal_growths) + len(terminal_growths) // 2]
+    dcf = present_values(cash_flows, grid).select("cik", F.array(*totals).alias("all"), mid.alias("mid")).select(
+        "cik", F.when(F.col("mid").isNotNull(), F.struct(
+            F.array_min("all").alias("low"), "mid", F.array_max("all").alias("high"))).alias("dcf"))
+
+    own = lambda c: F.max(F.when(F.col("pos") == 0, F.col(c)))
+    peer = lambda c: F.when((F.col("pos") >= 1) & (F.col(c) > 0), F.col(c))
+
+    def by_multiple(multiple: str, figure: str) -> Column:
+        of_target = F.when(own(figure) > 0, own(figure))
+        return F.struct(*[(f(peer(multiple)) * of_target).alias(name) for name, f in
+                          (("low", F.min), ("mid", F.median), ("high", F.max))]).alias(multiple)
+
+    packs = comps.groupBy("request_id", "target").agg(
+        own("ev").alias("market_ev"), by_multiple("ev_revenue", "ttm_revenue"), by_multiple("ev_ebitda", "ttm_ebitda"))
+    valued = packs.join(companies.select(F.col("ticker").alias("target"), "cik"), "target", "left").join(dcf, "cik", "left")
+    methods = F.array(*[F.struct(F.lit(m).alias("method"), F.col(m).alias("v")) for m in ("ev_revenue", "ev_ebitda", "dcf")])
+    return valued.select("request_id", F.explode(methods).alias("m"), "market_ev").select(
+        "request_id", "m.method", "m.v.low", "m.v.mid", "m.v.high", "market_ev")

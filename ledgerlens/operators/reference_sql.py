@@ -266,3 +266,28 @@ TICKER_DIRECTORY_SCAN_SQL = """
 SELECT landed_at, CAST(entry_key AS BIGINT) AS entry_pos, cik_str AS cik, ticker, title AS name
 FROM ticker_directory
 """
+
+# Both mappings resolved on their own, then compared value by value.
+MAPPING_CHANGE_IMPACT_SQL = FACT_STATUS_CTE + """,
+ranks AS (SELECT mapping_name, unit, min(unit_rank) AS unit_rank FROM unit_ranks GROUP BY ALL),
+names AS (SELECT DISTINCT mapping_name FROM tag_mappings WHERE mapping_name IN ('standard', 'extended')),
+winners AS (
+  SELECT n.mapping_name, p.* FROM periodic p CROSS JOIN names n
+  LEFT JOIN ranks r ON r.mapping_name = n.mapping_name AND r.unit = p.unit
+  WHERE period IS NOT NULL AND val IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY n.mapping_name, cik, period, taxonomy, tag, period_end
+                             ORDER BY coalesce(filed, DATE '1900-01-01') DESC, coalesce(r.unit_rank, 2147483647),
+                                      accn DESC NULLS LAST, batch_id, src_pos) = 1
+),
+lines AS (
+  SELECT w.mapping_name, w.cik, w.period, m.line, w.period_end, w.val, w.tag
+  FROM winners w JOIN tag_mappings m USING (mapping_name, taxonomy, tag)
+  QUALIFY row_number() OVER (PARTITION BY w.mapping_name, cik, period, line, period_end ORDER BY m.priority) = 1
+)
+SELECT cik, period, line, period_end,
+  CASE WHEN o.val IS NULL THEN 'added' WHEN n.val IS NULL THEN 'removed' ELSE 'changed' END AS change,
+  o.val AS old_val, o.tag AS old_tag, n.val AS new_val, n.tag AS new_tag
+FROM (SELECT * FROM lines WHERE mapping_name = 'standard') o
+FULL JOIN (SELECT * FROM lines WHERE mapping_name = 'extended') n USING (cik, period, line, period_end)
+WHERE o.val IS DISTINCT FROM n.val
+"""

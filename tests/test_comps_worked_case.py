@@ -62,6 +62,27 @@ def test_kpis(spark, case_dir):
     assert k[3].ttm_revenue == 0.0
 
 
+def test_lineage(spark, case_dir):
+    rows = [r for r in jobs.comps_lineage_job(spark, case_dir).collect()]
+    alfa = sorted((r.item, r.rank, r.source, r.val, r.accn) for r in rows if r.pos == 0)
+    assert alfa == [
+        ("cash", 1, "filings", 50.0, "a14"), ("da", 1, "filings", 5.0, "a12"), ("market_cap", 1, "quote", 1000.0, None),
+        ("operating_income", 1, "filings", 40.0, "a11"), ("operating_income", 2, "filings", 35.0, "a10"),
+        ("price", 1, "quote", 10.0, None), ("revenue", 1, "filings", 140.0, "a8"), ("revenue", 2, "filings", 130.0, "a6"),
+        ("revenue", 3, "filings", 120.0, "a4"), ("revenue", 4, "filings", 115.0, "a3"), ("total_debt", 1, "filings", 60.0, "a15"),
+    ]
+    beta = sorted((r.item, r.source, r.val, r.unit) for r in rows if r.pos == 1)
+    assert beta == [("market_cap", "quote", 400.0, "USD"), ("price", "quote", 4.0, "USD"),
+                    ("ttm_ebitda", "quote", -50.0, "USD"), ("ttm_revenue", "quote", 200.0, "USD")]
+    assert not [r for r in rows if r.pos == 3 or r.request_id == 2]
+
+
+def test_valuation_range(spark, case_dir):
+    rows = {r.method: tuple(r)[2:] for r in jobs.valuation_range_job(spark, case_dir).collect()}
+    # one positive revenue multiple among the peers (2.0), no positive EBITDA multiple, no annual income to project
+    assert rows == {"ev_revenue": (1010.0, 1010.0, 1010.0, 1010.0), "ev_ebitda": (None, None, None, 1010.0), "dcf": (None, None, None, 1010.0)}
+
+
 def test_completeness_and_status(spark, case_dir):
     c = jobs.comps_completeness_job(spark, case_dir).collect()
     assert [(r.request_id, r.n_incomplete, list(r.incomplete_tickers), r.passed) for r in c] == [

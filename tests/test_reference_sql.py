@@ -32,6 +32,7 @@ CASES = {
     "company_fact_profile": (jobs.company_fact_profile_job, ref.COMPANY_FACT_PROFILE_SQL),
     "filing_index": (jobs.filing_index_job, ref.FILING_INDEX_SQL),
     "duplicate_fact_report": (jobs.duplicate_fact_report_job, ref.DUPLICATE_FACT_REPORT_SQL),
+    "mapping_change_impact": (jobs.mapping_change_impact_job, ref.MAPPING_CHANGE_IMPACT_SQL),
     "peer_set": (jobs.peer_set_job, ref.PEER_SET_SQL),
     "ticker_directory_scan": (jobs.ticker_directory_scan_job, ref.TICKER_DIRECTORY_SCAN_SQL),
 }
