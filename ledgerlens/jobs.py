@@ -409,6 +409,25 @@ def universe_ingest_job(spark: SparkSession, source_dir: str, tickers: str | Non
     return universe_ingest(spark, store, companies, t.companyfacts_docs, int(first), tickers)
 
 
+def universe_refresh_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refresh a store built from the feed with the company documents of each landing day in turn."""
+    from functools import reduce
+
+    from ledgerlens.plans.ingest import landing_day, universe_refresh
+    from ledgerlens.plans.store import VersionedTable
+
+    t = Tables(spark, source_dir)
+    store = _feed_store(spark, source_dir, "refreshed-store")
+    first = t.fact_rows.agg(F.max("batch_id")).first()[0] or 0
+    kpis, companies = VersionedTable(spark, f"{store.root}/kpis"), Filings(spark, source_dir).companies
+    days = [r.day for r in t.companyfacts_docs.select(landing_day().alias("day")).distinct().orderBy("day").collect()]
+    reports = [universe_refresh(store, kpis, companies, t.companyfacts_docs, day, int(first), t.tag_mappings, t.unit_ranks) for day in days]
+    if not reports:
+        return spark.createDataFrame([], "run_date date, cik long, accepted long, ttm_revenue double, ttm_ebitda double, "
+                                         "cash double, total_debt double, kpis_changed boolean")
+    return reduce(DataFrame.unionByName, reports)
+
+
 def pack_json_export_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Nested pack documents of every comps request, also written per target."""
     from ledgerlens.plans import exports
