@@ -4,12 +4,13 @@ The documents of a partition form one stream of tokens.  Sequences are windows o
 the stream that end at the end of a document or a sentence; the chosen cuts
 minimise padding plus a penalty for every document that is cut.  A window's
 padding is linear in its start, so a monotone queue finds each best start in
-constant time.
+constant time.  Windows whose size is a power of two need no padding, and are looked
+up beside the queue.
 """
 
 from __future__ import annotations
 
-from collections import deque
+from collections import defaultdict, deque
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -40,15 +41,26 @@ def _sentence_ends(path: str, end_id: int) -> np.ndarray:
     return ends
 
 
+def unpadded_starts(places: np.ndarray, length: int) -> dict[int, list[int]]:
+    """For the index of a cut, those of the cuts a power of two below ``length`` before it, longest window first."""
+    starts: dict[int, list[int]] = defaultdict(list)
+    for size in (1 << k for k in reversed(range((length - 1).bit_length()))):
+        before = np.searchsorted(places, places - size)
+        for j in np.flatnonzero(places[before] == places - size).tolist():
+            starts[j].append(int(before[j]))
+    return starts
+
+
 def choose_cuts(places: np.ndarray, penalties: np.ndarray, length: int) -> list[int]:
     """The cheapest windows of at most ``length`` over the stream up to ``places[-1]``.
 
     ``places`` are the allowed cuts in order, 0 first, no two further apart than
-    ``length``; a window costs its padding plus the penalty of its end.  Returns the
-    indexes of the chosen cuts, first and last included; of equal costs the longest
-    window wins.
+    ``length``; a window costs its padding, which is none at a power of two, plus the
+    penalty of its end.  Returns the indexes of the chosen cuts, first and last included;
+    of equal costs the longest window wins.
     """
     position, penalty = places.tolist(), penalties.tolist()
+    unpadded = unpadded_starts(places, length)
     best, back = [0] * len(position), [0] * len(position)
     queue: deque[tuple[float, int]] = deque([(0, 0)])
     for j in range(1, len(position)):
@@ -56,7 +68,11 @@ def choose_cuts(places: np.ndarray, penalties: np.ndarray, length: int) -> list[
         while here - position[queue[0][1]] > length:
             queue.popleft()
         cost, back[j] = queue[0]
-        best[j] = cost + length - here + penalty[j]
+        cost += length - here
+        for i in unpadded.get(j, ()):
+            if best[i] < cost:
+                cost, back[j] = best[i], i
+        best[j] = cost + penalty[j]
         key = best[j] + here
         while queue and queue[-1][0] > key:
             queue.pop()
@@ -124,7 +140,7 @@ class Packer:
 
 def pack_documents(
     docs: DataFrame, vocabulary: str | None = None, end_id: int = 1, length: int = 2048,
-    cell: int = 16, penalties: tuple[int, int] = (1, 4),
+    cell: int = 16, penalties: tuple[int, int] = (1, 4), markers: bool = False,
 ) -> DataFrame:
     """Pack every document of ``docs`` (doc_id, text) into sequences of at most ``length`` tokens.
 
@@ -133,7 +149,8 @@ def pack_documents(
     ``sequence_id`` and ``offset`` in the sequence.  A document is its text's ids and
     ``end_id``; a null or empty text is ``end_id`` alone.  Documents keep the order
     of their partition, and repeated rows are packed each.  ``penalties`` are what a
-    cut at a sentence end and inside a sentence costs, in tokens of padding.
+    cut at a sentence end and inside a sentence costs, in tokens of padding.  With
+    ``markers`` the end-of-text marker in a text is the token it names, else ordinary text.
     """
     path = vocabulary_path(vocabulary)
 
@@ -143,7 +160,7 @@ def pack_documents(
             pending: list[tuple[int | None, np.ndarray]] = []
             size = len(packer.ids)
             for doc_id, text in zip(batch.column(0), batch.column(1), strict=True):
-                tokens = np.append(encode(text.as_py(), path), np.uint32(end_id))
+                tokens = np.append(encode(text.as_py(), path, markers), np.uint32(end_id))
                 pending.append((doc_id.as_py(), tokens))
                 size += len(tokens)
                 if size >= STREAM_TOKENS:

@@ -56,7 +56,7 @@ def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """All documents in sequences of 2048 tokens, one row per piece with a checksum of its ids."""
-    pieces = pack_documents(read_table(spark, source_dir, "documents"))
+    pieces = pack_documents(read_table(spark, source_dir, "documents"), markers=True)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 

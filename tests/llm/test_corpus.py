@@ -135,20 +135,23 @@ def test_repeated_rows_that_share_a_part_with_others(spark):
 
 # --- packing and token counts ---------------------------------------------------------
 
-def test_pieces_hold_every_token_once(spark):
+@pytest.mark.parametrize("markers", [True, False])
+def test_pieces_hold_every_token_once(spark, markers):
     r, words = invented(9)
-    texts = [None, "", "naïve <|endoftext|> 'quotes'.\n\n  x", " " * 300 + "y"] + [
+    texts = [None, "", "naïve <|endoftext|> 'quotes'.\n\n  x", " " * 300 + "y", "a <|endoftext|> b"] + [
         ". ".join(" ".join(r.choice(words) for _ in range(r.randint(1, 30))) for _ in range(r.randint(1, 60))) for _ in range(60)]
     texts.append("z" * 30_000)
     tokenizer = Tokenizer.from_file(os.path.join(os.path.dirname(vocabulary_path()), "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
+    tokenizer.encode_special_tokens = not markers
     want = {i: [*tokenizer.encode(t or "", add_special_tokens=False).ids, 1] for i, t in enumerate(texts)}
-    pieces = packing.pack_documents(frame(spark, list(enumerate(texts)))).toPandas()
+    pieces = packing.pack_documents(frame(spark, list(enumerate(texts))), markers=markers).toPandas()
     for i, own in pieces.sort_values("start").groupby("doc_id"):
         assert [x for ids in own.ids for x in memoryview(bytes(ids)).cast("I")] == want[i]
         assert set(own.doc_tokens) == {len(want[i])}
     for _, own in pieces.sort_values("offset").groupby("sequence_id"):
         assert own.offset.tolist() == [0, *own.length.cumsum()[:-1]] and own.length.sum() <= 2048
+    if markers:
+        return
     counts = lengths.length_histogram(frame(spark, list(enumerate(texts)))).collect()
     sizes = [len(x) - 1 for x in want.values()]
     assert {c.length: c.documents for c in counts} == {n: sizes.count(n) for n in sizes}
@@ -165,7 +168,8 @@ def test_cuts_are_the_cheapest():
         penalties = [0, *(r.randint(0, 5) for _ in places[1:])]
         if max(b - a for a, b in itertools.pairwise(places)) > 15:
             continue
-        cost = lambda cuts: sum(15 - places[b] + places[a] + penalties[b] for a, b in itertools.pairwise(cuts))
+        padding = lambda n: 0 if n in (1, 2, 4, 8) else 15 - n
+        cost = lambda cuts: sum(padding(places[b] - places[a]) + penalties[b] for a, b in itertools.pairwise(cuts))
         fits = lambda cuts: all(places[b] - places[a] <= 15 for a, b in itertools.pairwise(cuts))
         every = [(0, *c, 9) for n in range(9) for c in itertools.combinations(range(1, 9), n)]
         chosen = packing.choose_cuts(np.array(places), np.array(penalties), 15)
