@@ -128,9 +128,9 @@ def fact_append_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return FactStore(spark, new_work_dir(spark, "facts-store")).append(Tables(spark, source_dir).fact_rows)
 
 
-def form_filter_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Stored facts labelled FY or Q by exact form."""
-    return with_period(Filings(spark, source_dir).facts()).select(
+def form_filter_job(spark: SparkSession, source_dir: str, period_forms: dict[str, list[str]] | None = None) -> DataFrame:
+    """Stored facts labelled FY or Q by exact form; ``period_forms`` lists the forms of either."""
+    return with_period(Filings(spark, source_dir).facts(), period_forms).select(
         "batch_id", "src_pos", "cik", "taxonomy", "tag", "unit", "period_end", "form", "period"
     )
 

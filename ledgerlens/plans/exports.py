@@ -14,7 +14,7 @@ from pyspark.sql.window import Window
 
 from ledgerlens.functions.numbers import plain_number_text, plain_number_texts
 from ledgerlens.operators.kpis import KPI_COLUMNS
-from ledgerlens.operators.lbo import LBO_DEFAULTS, LBO_OUTPUTS, lbo_formulas, with_defaults, with_scenarios
+from ledgerlens.operators.lbo import LBO_DEFAULTS, lbo_formulas, with_defaults, with_scenarios
 from ledgerlens.sources.mappings import STANDARD_LINES
 
 # Export labels of the comps columns, in sheet order.
@@ -28,6 +28,11 @@ REPORT_SECTION = "Trading Comps"
 SUMMARY_ASSUMPTIONS = [("WACC", 0.1), ("Terminal_Growth", 0.03)]
 SUMMARY_NOTE = "Update assumptions + LBO inputs, then refresh outputs."
 # Model sheet labels of the LBO inputs and outputs, in sheet order.
+LBO_OUTPUT_LABELS = {
+    "entry_ev": "Entry EV", "entry_debt": "Entry Debt", "entry_equity": "Entry Equity",
+    "exit_ebitda": "Exit EBITDA", "exit_ev": "Exit EV", "exit_debt": "Exit Debt",
+    "exit_equity": "Exit Equity", "moic": "MOIC", "irr": "Equity IRR",
+}
 LBO_INPUT_LABELS = [
     ("TTM EBITDA", None),
     ("Entry EV/EBITDA", "entry_multiple"),
@@ -185,7 +190,7 @@ def model_tables(comps: DataFrame, history: DataFrame, companies: DataFrame, sce
         [label for label, _ in LBO_INPUT_LABELS],
         [F.col("ebitda") if col is None else F.col(col) for _, col in LBO_INPUT_LABELS],
     )
-    lbo_rows += _label_rows(LBO_OUTPUTS, [f[key] for key in LBO_OUTPUTS])
+    lbo_rows += _label_rows(list(LBO_OUTPUT_LABELS.values()), [f[key] for key in LBO_OUTPUT_LABELS])
     lbo = _sheet_rows(with_inputs, "LBO", lbo_rows)
 
     out = summary

@@ -83,6 +83,31 @@ def test_valuation_range(spark, case_dir):
     assert rows == {"ev_revenue": (1010.0, 1010.0, 1010.0, 1010.0), "ev_ebitda": (None, None, None, 1010.0), "dcf": (None, None, None, 1010.0)}
 
 
+def test_model_sheets(spark, case_dir):
+    rows = jobs.model_tables_export_job(spark, case_dir).orderBy("row_no").collect()
+    sheet = lambda name: [list(r.cells) for r in rows if r.sheet == name]
+    assert sheet("Summary")[:4] == [["Ticker", "ALFA"], ["Assumption", "Value"], ["WACC", "0.1"], ["Terminal_Growth", "0.03"]]
+    assert sheet("Hist_FY")[1][:2] == ["2023-12-31", "480.0"] and len(sheet("Hist_Q")) == 6
+    assert sheet("Comps")[1:3] == [["ALFA", "10.0", "1000.0", "1010.0", "505.0", "80.0", "2.0", "12.625"],
+                                   ["BETA", "4.0", "400.0", "400.0", "200.0", "-50.0", "2.0", "-8.0"]]
+    assert sheet("LBO")[1] == ["TTM EBITDA", "80.0"]
+    assert [r[0] for r in sheet("LBO")[9:]] == [
+        "Entry EV", "Entry Debt", "Entry Equity", "Exit EBITDA", "Exit EV", "Exit Debt", "Exit Equity", "MOIC", "Equity IRR"]
+    assert sheet("LBO")[9][1] == "800.0"
+
+
+def test_pack_documents(spark, case_dir):
+    doc, = jobs.pack_json_export_job(spark, case_dir).collect()
+    assert doc.request_id == 1 and "ALFA" in str(doc) and "ZZZZ" in str(doc)
+
+
+def test_other_period_forms(spark, case_dir):
+    got = jobs.form_filter_job(spark, case_dir, {"FY": ["20-F"], "Q": ["10-Q/A"]}).collect()
+    assert sorted((r.cik, r.form, r.period) for r in got) == [(1, "10-Q/A", "Q"), (2, "20-F", "FY")]
+    with pytest.raises(ValueError):
+        jobs.form_filter_job(spark, case_dir, {"H1": ["6-K"]})
+
+
 def test_completeness_and_status(spark, case_dir):
     c = jobs.comps_completeness_job(spark, case_dir).collect()
     assert [(r.request_id, r.n_incomplete, list(r.incomplete_tickers), r.passed) for r in c] == [
