@@ -5,36 +5,21 @@ ticker (upper-cased, white space kept) and name, unless another company holds
 that ticker at that moment; then it is a conflict and is ignored.  A company
 releases its ticker when it takes another, so the last share class wins.
 
-Only tickers claimed by two or more companies ("contested") can ever conflict.
-Companies that never touch a contested ticker simply take their last entry, a
-plain window.  Companies linked through contested tickers form connected
-components (found by label propagation); each component replays its entries in
-order inside one ``applyInPandas`` group.  Components are independent, so they
-run in parallel, and in directory data they hold a handful of companies.
+Whether an entry applies depends on earlier entries alone: on the last claim of its
+ticker that applied, and on whether that company has taken another ticker since.  So
+first all entries count as applied, then windows per company and per ticker find the
+conflicts that this implies, and so on until nothing changes.  Each round settles the
+entries whose predecessors are settled; directories settle in a few rounds.
 """
 
 from __future__ import annotations
 
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ledgerlens.sources.directory import ticker_directory_scan
 
-# The replay function ships to Python workers by value, so executors need not
-# have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-ORDER = ["landed_at", "entry_pos"]
-_SIM_SCHEMA = (
-    "kind string, cik long, ticker string, name string, landed_at timestamp, "
-    "entry_key string, holder_cik long"
-)
-
 
 def directory_entries(ticker_directory: DataFrame) -> DataFrame:
     scan = ticker_directory_scan(ticker_directory)
@@ -46,88 +31,38 @@ def directory_entries(ticker_directory: DataFrame) -> DataFrame:
     ).withColumn("ticker_u", F.upper("ticker"))
 
 
-def _components(edges: DataFrame) -> DataFrame:
-    """Connected components of the cik-ticker graph: (cik, component) by min-label propagation.
+def with_holders(entries: DataFrame) -> DataFrame:
+    """``entries`` with ``holder_cik``: the other company that held the ticker when the
+    entry came, so that it was ignored; NULL for entries that applied.
 
-    Every round is written with a reliable checkpoint before the convergence
-    check, so the plan of a round never nests the plans of earlier rounds.  A label also
-    jumps to its own label, so the rounds grow with the logarithm of the longest chain.
+    Every round is written with a reliable checkpoint, so plans never nest.
     """
-    edges = edges.checkpoint()
-    # Common case: no company touches two contested tickers, so each ticker's
-    # claimants already form a whole component.
-    if edges.groupBy("cik").count().where("count > 1").limit(1).count() == 0:
-        by_ticker = edges.groupBy("ticker_u").agg(F.min("cik").alias("component"))
-        return edges.join(by_ticker, "ticker_u").select("cik", "component")
-    labels = edges.select("cik").distinct().withColumn("component", F.col("cik"))
+    rounds = entries.withColumn("at", F.struct("landed_at", "entry_pos")).withColumn("holder_cik", F.lit(None).cast("long"))
+    next_of_company = F.lead("at").over(Window.partitionBy("cik", F.col("holder_cik").isNull()).orderBy("at"))
+    earlier_claims = Window.partitionBy("ticker_u").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
+    claim = F.when(F.col("holder_cik").isNull(), F.struct("cik", "until"))
+    held = (F.col("claim.cik") != F.col("cik")) & (F.col("claim.until").isNull() | (F.col("claim.until") > F.col("at")))
     while True:
-        by_ticker = edges.join(labels, "cik").groupBy("ticker_u").agg(F.min("component").alias("t_comp"))
-        proposed = edges.join(by_ticker, "ticker_u").groupBy("cik").agg(F.min("t_comp").alias("p"))
-        updated = labels.join(proposed, "cik", "left").select(
-            "cik", F.least("component", F.coalesce("p", "component")).alias("component"),
-            F.coalesce(F.col("p") < F.col("component"), F.lit(False)).alias("changed"),
+        rounds = (
+            rounds.withColumn("until", next_of_company)
+            .withColumn("claim", F.last(claim, ignorenulls=True).over(earlier_claims))
+            .withColumn("holder", F.when(held, F.col("claim.cik")))
+            .select(*entries.columns, "at", F.col("holder").alias("holder_cik"),
+                    (~F.col("holder").eqNullSafe(F.col("holder_cik"))).alias("changed"))
+            .checkpoint()
         )
-        further = labels.select(F.col("cik").alias("component"), F.col("component").alias("further"))
-        updated = updated.join(further, "component", "left").select(
-            "cik", F.least("component", F.coalesce("further", "component")).alias("component"), "changed").checkpoint()
-        changed = updated.where("changed").count()
-        labels = updated.select("cik", "component")
-        if changed == 0:
-            return labels
-
-
-def _replay(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Apply one component's entries in order; return final companies and conflicts."""
-    pdf = pdf.sort_values(ORDER, kind="stable")
-    holder: dict[str, int] = {}
-    state: dict[int, tuple[str, str]] = {}
-    out = []
-    for cik, ticker, name, landed_at, entry_key in zip(
-        pdf["cik"], pdf["ticker_u"], pdf["name"], pdf["landed_at"], pdf["entry_key"]
-    ):
-        cik = int(cik)
-        held_by = holder.get(ticker)
-        if held_by is not None and held_by != cik:
-            out.append(("conflict", cik, ticker, None, landed_at, entry_key, held_by))
-            continue
-        previous = state.get(cik)
-        if previous is not None and previous[0] != ticker and holder.get(previous[0]) == cik:
-            del holder[previous[0]]
-        holder[ticker] = cik
-        state[cik] = (ticker, name)
-    for cik, (ticker, name) in state.items():
-        out.append(("company", cik, ticker, name, None, None, None))
-    return pd.DataFrame(out, columns=["kind", "cik", "ticker", "name", "landed_at", "entry_key", "holder_cik"])
+        if rounds.where("changed").isEmpty():
+            return rounds.drop("changed")
+        rounds = rounds.drop("changed")
 
 
 def directory_sync(ticker_directory: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(companies, conflicts) after applying every directory entry in order."""
-    entries = directory_entries(ticker_directory).checkpoint()
-    contested = (
-        entries.groupBy("ticker_u").agg(F.countDistinct("cik").alias("n"))
-        .where(F.col("n") > 1).select("ticker_u")
-    )
-    edges = entries.join(contested, "ticker_u", "left_semi").select("cik", "ticker_u").distinct()
-    components = _components(edges)
-
-    # companies that never touch a contested ticker: the last entry wins
-    free = entries.join(components, "cik", "left_anti")
-    w = Window.partitionBy("cik").orderBy(*[F.col(c).desc() for c in ORDER])
-    free_companies = free.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").select(
-        "cik", F.col("ticker_u").alias("ticker"), "name"
-    )
-
-    replayed = (
-        entries.join(components, "cik")
-        .select("component", "cik", "ticker_u", "name", "landed_at", "entry_pos", "entry_key")
-        .groupBy("component")
-        .applyInPandas(_replay, _SIM_SCHEMA)
-    )
-    companies = free_companies.unionByName(
-        replayed.where(F.col("kind") == "company").select("cik", "ticker", "name")
-    )
-    conflicts = replayed.where(F.col("kind") == "conflict").select(
-        "landed_at", "entry_key", "cik", "ticker", "holder_cik"
+    entries = with_holders(directory_entries(ticker_directory))
+    last = F.max_by(F.struct(F.col("ticker_u").alias("ticker"), "name"), "at").alias("last")
+    companies = entries.where("holder_cik IS NULL").groupBy("cik").agg(last).select("cik", "last.ticker", "last.name")
+    conflicts = entries.where("holder_cik IS NOT NULL").select(
+        "landed_at", "entry_key", "cik", F.col("ticker_u").alias("ticker"), "holder_cik"
     )
     return companies, conflicts
 

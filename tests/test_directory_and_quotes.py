@@ -1,12 +1,15 @@
 """Directory upsert and quote normalisation against plain-Python replays."""
 
+import datetime as dt
 import json
 import math
+import random
 import re
 
 import pytest
 
 from ledgerlens import jobs
+from ledgerlens.operators.companies import directory_sync
 from tests.conftest import data_dir, duck_for
 
 FOLDERS = ["odd", "sf0.01"]
@@ -99,21 +102,27 @@ def test_quote_normalize_matches_python(spark, folder):
         assert g == e
 
 
-def test_components_chain_and_pairs(spark):
-    from ledgerlens.operators.companies import _components
+DIRECTORY = "landed_at timestamp, entry_key string, cik_str long, ticker string, title string"
+
+
+def _same_as_replay(spark, rows):
+    companies, conflicts = directory_sync(spark.createDataFrame(rows, DIRECTORY))
+    expected, ignored = replay_directory(rows)
+    assert {r.cik: (r.ticker, r.name) for r in companies.collect()} == expected
+    assert sorted((r.landed_at, r.entry_key, r.cik, r.ticker, r.holder_cik) for r in conflicts.collect()) == sorted(ignored)
+    return len(ignored)
 
-    # made-up claims: a chain 1-A-2-B-3 and a separate pair 4-C-5
-    chain = spark.createDataFrame(
-        [(1, "A"), (2, "A"), (2, "B"), (3, "B"), (4, "C"), (5, "C")], "cik long, ticker_u string"
-    )
-    assert sorted(tuple(r) for r in _components(chain).collect()) == [(1, 1), (2, 1), (3, 1), (4, 4), (5, 4)]
-    pairs = spark.createDataFrame([(4, "C"), (5, "C"), (6, "D"), (7, "D")], "cik long, ticker_u string")
-    assert sorted(tuple(r) for r in _components(pairs).collect()) == [(4, 4), (5, 4), (6, 6), (7, 6)]
 
+def test_contested_tickers_in_any_order(spark):
+    """Made-up directories in which few tickers go round among companies over several landings."""
+    r = random.Random(1)
+    rows = [(dt.datetime(2026, 1, 1 + landing), str(i), 100 * group + r.randrange(6), f"t{group}-{r.randrange(4)}", f"{landing}/{i}")
+            for landing in range(4) for group in range(40) for i in range(group * 10, group * 10 + 8)]
+    assert _same_as_replay(spark, rows) > 100
 
-def test_long_chain_of_shared_tickers_is_one_component(spark):
-    from ledgerlens.operators.companies import _components
 
-    links = [(i, f"T{j}") for i in range(200) for j in (i, i + 1)]
-    found = _components(spark.createDataFrame(links, "cik long, ticker_u string"))
-    assert {r.component for r in found.collect()} == {0}
+def test_one_ticker_of_very_many_companies(spark):
+    """A made-up directory whose blank ticker links 100,000 companies, some of which move on."""
+    r = random.Random(2)
+    rows = [(dt.datetime(2026, 1, 1), str(i), i % 100_000, r.choice(("", "", f"t{i % 70_000}")), "x") for i in range(130_000)]
+    assert _same_as_replay(spark, rows) > 50_000
