@@ -521,13 +521,20 @@ def quote_refresh_stream_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # --- valuation extensions -----------------------------------------------------------------
 
-def calendar_ttm_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Calendar-true trailing twelve months of revenue and EBITDA per company."""
+def standalone_quarters_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every quarter's own value per company and line, derived where only longer periods were reported."""
     from ledgerlens.operators.facts import concept_filter_for
-    from ledgerlens.operators.projections import calendar_ttm
+    from ledgerlens.operators.quarters import reported_values, standalone_quarters
 
     f = Filings(spark, source_dir)
-    return calendar_ttm(f.facts(concept_filter_for(f.rules)), f.rules)
+    return standalone_quarters(reported_values(f.facts(concept_filter_for(f.rules)), f.rules, f.tables.unit_ranks, f.mapping_name))
+
+
+def calendar_ttm_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Calendar-true trailing twelve months of revenue and EBITDA per company."""
+    from ledgerlens.operators.quarters import calendar_ttm
+
+    return calendar_ttm(standalone_quarters_job(spark, source_dir))
 
 
 def driver_projections_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,10 +1,9 @@
-"""Valuation extensions: calendar-true TTM, driver-based projections and a DCF.
+"""Valuation extensions: driver-based projections, a DCF and valuation ranges.
 
-These go beyond the filing-order KPIs: ``calendar_ttm`` rebuilds discrete
-quarters from quarterly, year-to-date and annual values so a trailing sum always
-spans twelve months; ``driver_projections`` extends each company's annual
-history from its growth and margins; ``dcf_valuation`` discounts the projected
-free cash flow of every comps target.  All are set-based over every company.
+``driver_projections`` extends each company's annual history from its growth and
+margins; ``dcf_valuation`` discounts the projected free cash flow of every comps
+target; ``valuation_range`` sets that beside peer multiples.  All are set-based over
+every company.
 """
 
 from __future__ import annotations
@@ -13,9 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ledgerlens.operators.facts import effective_filed, with_period
-
-TTM_SOURCE_LINES = ("revenue", "operating_income", "da")
 WACC = 0.10
 TERMINAL_GROWTH = 0.03
 PROJECTION_YEARS = 5
@@ -24,81 +20,6 @@ DRIVER_YEARS = 3
 MARGIN_LINES = ("cogs", "sga", "da", "operating_income", "capex", "interest_expense")
 
 
-# --- calendar-true TTM ----------------------------------------------------------------
-
-def duration_values(facts: DataFrame, rules: DataFrame) -> DataFrame:
-    """Per (cik, line, period_start, period_end): the latest-filed value of the
-    highest-priority tag, with its length in months (3, 6, 9 or 12)."""
-    lines = rules.where(F.col("line").isin(*TTM_SOURCE_LINES))
-    f = with_period(facts).where(F.col("val").isNotNull() & F.col("period_start").isNotNull())
-    mapped = f.join(lines, ["taxonomy", "tag"])
-    months = F.round(F.months_between(F.date_add("period_end", 1), "period_start")).cast("int")
-    key = F.struct(
-        (-F.col("priority")).alias("p"), effective_filed().alias("f"),
-        F.coalesce("accn", F.lit("")).alias("a"), (-F.col("batch_id")).alias("b"), (-F.col("src_pos")).alias("s"),
-    )
-    return (
-        mapped.withColumn("months", months).where(F.col("months").isin(3, 6, 9, 12))
-        .groupBy("cik", "line", "period_start", "period_end", "months")
-        .agg(F.max_by("val", key).alias("val"))
-    )
-
-
-def discrete_quarters(durations: DataFrame) -> DataFrame:
-    """Three-month values per (cik, line, period_end): reported directly, or the
-    difference of two cumulative values sharing a start (6M-3M, 9M-6M, 12M-9M)."""
-    direct = durations.where(F.col("months") == 3).select(
-        "cik", "line", "period_end", "val", F.lit(False).alias("derived")
-    )
-    longer = durations.where(F.col("months") > 3).alias("l")
-    shorter = durations.alias("s")
-    derived = longer.join(
-        shorter,
-        (F.col("l.cik") == F.col("s.cik")) & (F.col("l.line") == F.col("s.line"))
-        & (F.col("l.period_start") == F.col("s.period_start"))
-        & (F.col("s.months") == F.col("l.months") - 3)
-        & (F.col("s.period_end") == F.last_day(F.add_months(F.col("l.period_end"), -3))),
-    ).select(
-        F.col("l.cik").alias("cik"), F.col("l.line").alias("line"), F.col("l.period_end").alias("period_end"),
-        (F.col("l.val") - F.col("s.val")).alias("val"), F.lit(True).alias("derived"),
-    )
-    both = direct.unionByName(derived)
-    return both.groupBy("cik", "line", "period_end").agg(
-        F.min_by(F.struct("val", "derived"), F.col("derived")).alias("q")
-    ).select("cik", "line", "period_end", "q.val", "q.derived")
-
-
-def calendar_ttm(facts: DataFrame, rules: DataFrame) -> DataFrame:
-    """Per company, the newest twelve-month sums of revenue and EBITDA built from
-    four consecutive discrete quarters (each line on its own newest complete end)."""
-    q = discrete_quarters(duration_values(facts, rules)).repartition("cik")
-    w = Window.partitionBy("cik", "line").orderBy("period_end")
-    four = q.select(
-        "cik", "line", "period_end",
-        F.sum("val").over(w.rowsBetween(-3, 0)).alias("ttm"),
-        F.count("val").over(w.rowsBetween(-3, 0)).alias("n"),
-        F.first("period_end").over(w.rowsBetween(-3, 0)).alias("first_end"),
-        F.sum(F.col("derived").cast("int")).over(w.rowsBetween(-3, 0)).alias("n_derived"),
-    ).where((F.col("n") == 4) & (F.col("first_end") == F.last_day(F.add_months("period_end", -9))))
-    ebitda = (
-        four.where(F.col("line") == "operating_income").alias("o")
-        .join(four.where(F.col("line") == "da").alias("d"), ["cik", "period_end"])
-        .select("cik", "period_end", (F.col("o.ttm") + F.col("d.ttm")).alias("ttm"),
-                (F.col("o.n_derived") + F.col("d.n_derived")).alias("n_derived"))
-        .withColumn("line", F.lit("ebitda"))
-    )
-    rows = four.where(F.col("line") == "revenue").select("cik", "period_end", "ttm", "n_derived", "line").unionByName(ebitda)
-    latest = rows.groupBy("cik", "line").agg(F.max_by(F.struct("period_end", "ttm", "n_derived"), "period_end").alias("w"))
-    return latest.groupBy("cik").agg(
-        F.max(F.when(F.col("line") == "revenue", F.col("w.period_end"))).alias("revenue_end"),
-        F.max(F.when(F.col("line") == "revenue", F.col("w.ttm"))).alias("ttm_revenue"),
-        F.max(F.when(F.col("line") == "revenue", F.col("w.n_derived"))).cast("int").alias("revenue_derived_quarters"),
-        F.max(F.when(F.col("line") == "ebitda", F.col("w.period_end"))).alias("ebitda_end"),
-        F.max(F.when(F.col("line") == "ebitda", F.col("w.ttm"))).alias("ttm_ebitda"),
-        F.max(F.when(F.col("line") == "ebitda", F.col("w.n_derived"))).cast("int").alias("ebitda_derived_quarters"),
-    )
-
-
 # --- projections ------------------------------------------------------------------------
 
 def historical_drivers(coalesced: DataFrame) -> DataFrame:
