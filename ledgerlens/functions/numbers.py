@@ -123,3 +123,10 @@ def plain_number_texts(values: Column) -> Column:
     many numbers to format.
     """
     return F.transform(values, plain_number_text)
+
+
+def differs(a: Column, b: Column) -> Column:
+    """Whether two values differ beyond rounding, since sums of the same values in another
+    order may differ in the last digits; two NULLs are equal, one is not."""
+    equal = F.abs(a - b) <= 1e-9 * F.greatest(F.abs(a), F.abs(b))
+    return ~F.coalesce(equal, a.isNull() & b.isNull())

@@ -8,6 +8,8 @@ together live in ``ledgerlens.operators``, ``ledgerlens.sources`` and
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -577,6 +579,48 @@ def comps_lineage_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return comps_lineage(f.comps, f.measures, f.member_coalesced)
 
 
+def comps_change_bridge_job(
+    spark: SparkSession, source_dir: str, since: datetime.date = datetime.date(2026, 12, 4), until: datetime.date = datetime.date(2027, 1, 1),
+) -> DataFrame:
+    """How much of each comps figure's change between two days (00:00 UTC) came from quotes and how much from filings."""
+    from ledgerlens.operators.change_bridge import comps_change_bridge
+    from ledgerlens.operators.facts import concept_filter_for
+    from ledgerlens.operators.point_in_time import point_in_time_kpis
+    from ledgerlens.sources.quotes import quote_snapshot
+
+    f = Filings(spark, source_dir)
+    day_before = [d - datetime.timedelta(days=1) for d in (since, until)]
+    facts = f.facts(concept_filter_for(f.rules), f.member_ciks, extra=("landed_at",))
+    kpis = point_in_time_kpis(facts, f.rules, f.tables.unit_ranks, day_before, f.mapping_name).persist()
+    fetched_by = lambda day: f.tables.quote_payloads.where(
+        F.unix_micros("fetched_at") < (day - datetime.date(1970, 1, 1)).days * 86_400_000_000)
+    targets = f.resolved_members.where("pos = 0 AND cik IS NOT NULL").select("request_id")
+    return comps_change_bridge(
+        f.members.join(targets, "request_id", "left_semi"), f.companies,
+        *[kpis.where(F.col("as_of") == day) for day in day_before], *[quote_snapshot(fetched_by(day)) for day in (since, until)])
+
+
+def filing_coverage_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reports that companies list but the store lacks, and the reverse."""
+    from ledgerlens.operators.audits import filing_index
+    from ledgerlens.operators.coverage import filing_coverage
+    from ledgerlens.sources.submissions import submissions_scan
+
+    f = Filings(spark, source_dir)
+    submissions = submissions_scan(f.tables.submissions_docs)
+    listed = submissions.where("cik IS NOT NULL").select("cik").distinct()
+    return filing_coverage(submissions, filing_index(f.facts(ciks=listed)))
+
+
+def peer_suggestions_job(spark: SparkSession, source_dir: str, k: int = 10, size_factor: float = 3.0) -> DataFrame:
+    """Comparable companies for every requested target, by size and reported concepts."""
+    from ledgerlens.operators.peers import peer_suggestions
+
+    f = Filings(spark, source_dir)
+    targets = f.resolved_members.where("pos = 0 AND cik IS NOT NULL").select("cik")
+    return peer_suggestions(f.facts(ciks=f.companies), f.companies, f.kpis(f.companies), targets, k, size_factor)
+
+
 def mapping_change_impact_job(spark: SparkSession, source_dir: str, old_mapping: str = "standard",
                               new_mapping: str = "extended") -> DataFrame:
     """Statement values that a switch from one tag mapping to another would add, remove or change."""

@@ -11,6 +11,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.numbers import differs
 from ledgerlens.functions.text import split_ticker_list
 from ledgerlens.operators.companies import directory_sync
 from ledgerlens.operators.facts import concept_filter_for
@@ -161,14 +162,10 @@ def universe_refresh(
     kpi_table.write(before.join(renewed, "cik", "left_anti").unionByName(renewed))
     after = kpi_table.read()
 
-    # sums of the same values in another order may differ in the last digits
-    moved = lambda c: ~F.coalesce(
-        F.abs(F.col(c) - F.col(f"old_{c}")) <= 1e-9 * F.greatest(F.abs(c), F.abs(f"old_{c}")),
-        F.col(c).isNull() & F.col(f"old_{c}").isNull())
     old = before.select("cik", *[F.col(c).alias(f"old_{c}") for c in KPI_COLUMNS])
     report = landed.join(accepted, "cik", "left").join(after, "cik", "left").join(old, "cik", "left").select(
         F.lit(run_date).alias("run_date"), "cik", F.coalesce("accepted", F.lit(0)).cast("long").alias("accepted"),
-        *KPI_COLUMNS, functools.reduce(operator.or_, map(moved, KPI_COLUMNS)).alias("kpis_changed"))
+        *KPI_COLUMNS, functools.reduce(operator.or_, [differs(F.col(c), F.col(f"old_{c}")) for c in KPI_COLUMNS]).alias("kpis_changed"))
     path = f"{store.root}/refresh_reports/{uuid.uuid4().hex}"
     report.write.parquet(path)
     parsed.unpersist()
