@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -56,9 +56,6 @@ class Items:
         kept = sorted(((i, w) for i, w in kept if len(w) >= min_words), key=lambda x: (len(x[1]), x[0]))
         self.ids, self.words = [i for i, _ in kept], [w for _, w in kept]
         self.edits = [int(share * len(w)) for w in self.words]
-        self.pairs = np.zeros(PAIR_SLOTS, bool)
-        for w in self.words:
-            self.pairs[_pairs(w)] = True
         self.classes: list[SizeClass] = []
         at = 0
         while at < len(self.words):
@@ -70,6 +67,26 @@ class Items:
                                           max(1, min(len(self.words[i]) - 1 - 2 * self.edits[i] for i in members))))
             at = end
 
+    @cached_property
+    def pairs(self) -> np.ndarray:
+        """Per slot of word pairs one bit for each size class whose items hold such a pair; classes share bits beyond 64."""
+        held = np.zeros(PAIR_SLOTS, np.uint64)
+        for c, group in enumerate(self.classes):
+            for i in group.items:
+                held[_pairs(self.words[i])] |= np.uint64(1 << c % 64)
+        return held
+
+    @cached_property
+    def signed(self) -> list[list[tuple[np.ndarray, np.ndarray]]]:
+        """Per size class its items' signatures, each sorted, with the order of the items."""
+        out = []
+        for group in self.classes:
+            sizes = np.array([len(self.words[i]) for i in group.items])
+            ends = np.cumsum(sizes)
+            found = signatures(np.concatenate([self.words[i] for i in group.items]), ends - sizes, ends, int(sizes.min()))
+            out.append([(x[order], order) for x in found for order in [np.argsort(x, kind="stable")]])
+        return out
+
 
 def embeddings(words: np.ndarray, begin: np.ndarray, end: np.ndarray, steps: int, walk: int) -> np.ndarray:
     """The CGK random walk over every span: per step the word it stands on, then it stays
@@ -110,6 +127,13 @@ def closest_stretch(item: list[int], words: list[int]) -> tuple[int, int, int]:
     return distance, before[end][1], end
 
 
+def spread(low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every position from ``low`` up to ``high`` of many ranges, with the index of its range."""
+    n = high - low
+    which = np.repeat(np.arange(len(n)), n)
+    return which, np.arange(len(which)) + np.repeat(low - np.cumsum(n) + n, n)
+
+
 def find_leaks(data: np.ndarray, offsets: np.ndarray, items: Items) -> list[list[dict]]:
     """Per row the leaks of its whole text, with byte offsets."""
     out: list[list[dict]] = [[] for _ in range(len(offsets) - 1)]
@@ -119,8 +143,9 @@ def find_leaks(data: np.ndarray, offsets: np.ndarray, items: Items) -> list[list
     row_end = np.searchsorted(row, row, side="right")
     spans = SpanHashes(words)
     seen: dict[tuple[int, int], tuple[int, int, int]] = {}  # texts of repeated words ask the same again and again
-    known = np.r_[0, np.cumsum(items.pairs[_pairs(words)] & (row[1:] == row[:-1]))]
-    for group in items.classes:
+    held = np.where(row[1:] == row[:-1], items.pairs[_pairs(words)], np.uint64(0))
+    for c, group in enumerate(items.classes):
+        known = np.r_[0, np.cumsum(held & np.uint64(1 << c % 64) != 0)]
         reach = np.minimum(np.arange(len(words)) + group.width, row_end)
         begin = np.flatnonzero(known[np.maximum(reach - 1, 0)] - known[np.minimum(np.arange(len(words)), len(known) - 1)] >= group.least_pairs)
         if len(begin) == 0:
@@ -128,39 +153,43 @@ def find_leaks(data: np.ndarray, offsets: np.ndarray, items: Items) -> list[list
         same = mix(spans(begin, reach[begin]) + row[begin].astype(np.uint64))
         # a window that a text repeats is searched once, and its hits hold wherever it stands
         _, one, window = np.unique(same, return_index=True, return_inverse=True)
-        places = np.split(begin[np.argsort(window, kind="stable")], np.cumsum(np.bincount(window))[:-1])
+        places = begin[np.argsort(window, kind="stable")]
+        edges = np.r_[0, np.cumsum(np.bincount(window))]
         begin = begin[one]
-        sizes = np.array([len(items.words[i]) for i in group.items])
-        ends = np.cumsum(sizes)
-        length = int(sizes.min())
-        theirs = signatures(np.concatenate([items.words[i] for i in group.items]), ends - sizes, ends, length)
-        hits = set()
-        for mine, wanted in zip(signatures(words, begin, reach[begin], length), theirs, strict=True):
-            order = np.argsort(wanted, kind="stable")
-            low, high = (np.searchsorted(wanted[order], mine, side=s) for s in ("left", "right"))
-            for w in np.flatnonzero(high > low):
-                hits.update((group.items[i], int(w)) for i in order[low[w] : high[w]])
-        open_until: dict[int, int] = {}
-        for item, start in sorted((item, int(start)) for item, w in hits for start in places[w]):
-            # the stretch around a start covers the next starts too
-            if start < open_until.get(item, -1):
-                continue
+        length = min(len(items.words[i]) for i in group.items)
+        hits = []
+        for mine, (wanted, order) in zip(signatures(words, begin, reach[begin], length), items.signed[c], strict=True):
+            low, high = (np.searchsorted(wanted, mine, side=s) for s in ("left", "right"))
+            w, at = spread(low, high)
+            hits.append(order[at] * len(begin) + w)
+        hit_item, w = np.divmod(np.unique(np.concatenate(hits)), len(begin))
+        which, at = spread(edges[w], edges[w + 1])
+        starts, hit_item = places[at], hit_item[which]
+        order = np.lexsort((starts, hit_item))
+        starts, hit_item = starts[order], hit_item[order]
+        bounds = np.searchsorted(hit_item, np.arange(len(group.items) + 1))
+        for i in np.flatnonzero(np.diff(bounds)):
+            item, own, at = group.items[i], starts[bounds[i] : bounds[i + 1]], 0
             edits, size = items.edits[item], len(items.words[item])
-            left = max(start - edits - size // 2, int(np.searchsorted(row, row[start])))
-            right = min(start + size + edits + size // 2, int(row_end[start]))
-            asked = item, int(spans(np.array([left]), np.array([right]))[0])
-            if asked not in seen:
-                wanted, there = items.words[item].tolist(), words[left:right].tolist()
-                # at most ``edits`` of the item's words can be missing
-                enough = sum(map(set(there).__contains__, wanted)) >= size - edits
-                seen[asked] = closest_stretch(wanted, there) if enough else (size, 0, 0)
-            distance, a, b = seen[asked]
-            open_until[item] = start + size // 2
-            if distance <= edits and b > a:
-                open_until[item] = max(left + b, start + 1)
-                base = offsets[row[start]]
-                out[row[start]].append({"item_id": items.ids[item], "start": int(first[left + a] - base),
-                                        "end": int(last[left + b - 1] - base), "distance": distance, "item_words": size})
+            while at < len(own):
+                start = int(own[at])
+                left = max(start - edits - size // 2, int(np.searchsorted(row, row[start])))
+                right = min(start + size + edits + size // 2, int(row_end[start]))
+                asked = item, int(spans(np.array([left]), np.array([right]))[0])
+                if asked not in seen:
+                    wanted, there = items.words[item].tolist(), words[left:right].tolist()
+                    # at most ``edits`` of the item's words can be missing
+                    enough = sum(map(set(there).__contains__, wanted)) >= size - edits
+                    seen[asked] = closest_stretch(wanted, there) if enough else (size, 0, 0)
+                distance, a, b = seen[asked]
+                # the stretch around a start covers the next starts too
+                covered = start + size // 2
+                if distance <= edits and b > a:
+                    covered = max(left + b, start + 1)
+                    base = offsets[row[start]]
+                    out[row[start]].append({"item_id": items.ids[item], "start": int(first[left + a] - base),
+                                            "end": int(last[left + b - 1] - base), "distance": distance, "item_words": size})
+                at += int(np.searchsorted(own[at:], covered))
     return out
 
 
