@@ -174,7 +174,8 @@ def find_leaks(data: np.ndarray, offsets: np.ndarray, items: Items) -> list[list
             while at < len(own):
                 start = int(own[at])
                 left = max(start - edits - size // 2, int(np.searchsorted(row, row[start])))
-                right = min(start + size + edits + size // 2, int(row_end[start]))
+                # an item may begin anywhere in the window, so it may end a whole window later
+                right = min(start + 2 * (size + edits), int(row_end[start]))
                 asked = item, int(spans(np.array([left]), np.array([right]))[0])
                 if asked not in seen:
                     wanted, there = items.words[item].tolist(), words[left:right].tolist()
