@@ -89,7 +89,9 @@ def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def token_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """What every context limit keeps and loses of the documents, in tokens."""
-    return context_limits(length_histogram(read_table(spark, source_dir, "documents")))
+    histogram = new_work_dir(spark, "lengths")  # written, since it is read twice and every text is encoded for it
+    length_histogram(read_table(spark, source_dir, "documents")).write.parquet(histogram)
+    return context_limits(spark.read.parquet(histogram))
 
 
 def leaked_items(spark: SparkSession, source_dir: str) -> DataFrame:
