@@ -436,8 +436,10 @@ def pack_json_export_job(spark: SparkSession, source_dir: str) -> DataFrame:
     from ledgerlens.session import new_work_dir
 
     f = Filings(spark, source_dir)
-    docs = exports.pack_documents(f.comps, f.member_kpi_table())
-    exports.write_pack_json(docs, new_work_dir(spark, "pack-json"))
+    work = new_work_dir(spark, "pack-json")
+    exports.pack_documents(f.comps, f.member_kpi_table()).write.parquet(f"{work}/documents")
+    docs = spark.read.parquet(f"{work}/documents")
+    exports.write_pack_json(docs, f"{work}/json")
     return docs
 
 
@@ -458,8 +460,10 @@ def model_tables_export_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
     f = Filings(spark, source_dir)
     history = statement_history(f.member_coalesced, STANDARD_LINES)
-    sheets = exports.model_tables(f.comps, history, f.companies, f.tables.lbo_scenarios, STANDARD_LINES)
-    exports.write_model_tables(sheets, f.comps, new_work_dir(spark, "model-sheets"))
+    work = new_work_dir(spark, "model-sheets")
+    exports.model_tables(f.comps, history, f.companies, f.tables.lbo_scenarios, STANDARD_LINES).write.parquet(f"{work}/rows")
+    sheets = spark.read.parquet(f"{work}/rows")
+    exports.write_model_tables(sheets, f.comps, f"{work}/model")
     return sheets
 
 

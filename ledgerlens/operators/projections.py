@@ -107,15 +107,24 @@ def present_values(cash_flows: DataFrame, rates: dict[str, tuple[float, float]])
 def dcf_valuation(projections: DataFrame, comps: DataFrame, companies: DataFrame, kpis: DataFrame,
                   drivers: DataFrame, wacc: float = WACC, terminal_growth: float = TERMINAL_GROWTH) -> DataFrame:
     """Per comps request: enterprise and equity value of the target from projected
-    unlevered free cash flow, WACC and terminal growth."""
+    unlevered free cash flow, WACC and terminal growth.
+
+    ``missing`` says why there is no value: no annual ``revenue``, or no
+    ``operating_income`` beside it.  ``assumed_zero`` names the lines of the cash flow that
+    the company has not reported and that count as zero.
+    """
     ev = present_values(projected_cash_flows(projections, drivers), {"pv": (wacc, terminal_growth)}).select(
         "cik", F.col("pv.flows").alias("pv_fcf"), F.col("pv.terminal").alias("pv_terminal"), F.col("pv.total").alias("enterprise_value"))
     targets = comps.where(F.col("pos") == 0).select("request_id", "target", "market_cap")
     t = targets.join(companies.select(F.col("ticker").alias("target"), "cik"), "target")
-    return t.join(ev, "cik", "left").join(kpis.select("cik", "cash", "total_debt"), "cik", "left").select(
+    zero = F.filter(F.array(*[F.when(F.col(line).isNull(), F.lit(line)) for line in ("da", "capex")]), lambda line: line.isNotNull())
+    inputs = drivers.select("cik", "base_revenue", "operating_income", zero.alias("assumed_zero"))
+    missing = F.when(F.col("base_revenue").isNull(), F.lit("revenue")).when(F.col("operating_income").isNull(), F.lit("operating_income"))
+    assumed = F.when(F.col("enterprise_value").isNotNull(), F.col("assumed_zero"))
+    return t.join(ev, "cik", "left").join(inputs, "cik", "left").join(kpis.select("cik", "cash", "total_debt"), "cik", "left").select(
         "request_id", "target", "cik", "pv_fcf", "pv_terminal", "enterprise_value",
         (F.col("enterprise_value") - F.coalesce("total_debt", F.lit(0.0)) + F.coalesce("cash", F.lit(0.0))).alias("equity_value"),
-        "market_cap",
+        "market_cap", missing.alias("missing"), assumed.alias("assumed_zero"),
     ).withColumn("upside", F.try_divide(F.col("equity_value"), F.when(F.col("market_cap") != 0, F.col("market_cap"))) - 1)
 
 

@@ -81,9 +81,15 @@ def pack_json_text(docs: DataFrame) -> DataFrame:
     return docs.select("request_id", "ticker", body.alias("value"))
 
 
+def _together(rows: DataFrame, *columns: str) -> DataFrame:
+    """``rows`` with each target's rows in one partition, so that a target gets few files
+    however many tasks there were; Spark splits the targets that outgrow a partition."""
+    return rows.hint("rebalance", *columns)
+
+
 def write_pack_json(docs: DataFrame, out_dir: str) -> None:
     """One JSON document per request under ``ticker=<target>/``."""
-    pack_json_text(docs).select("ticker", "value").write.mode("overwrite").partitionBy("ticker").text(out_dir)
+    _together(pack_json_text(docs).select("ticker", "value"), "ticker").write.mode("overwrite").partitionBy("ticker").text(out_dir)
 
 
 # --- report lines -------------------------------------------------------------------
@@ -202,9 +208,10 @@ def model_tables(comps: DataFrame, history: DataFrame, companies: DataFrame, sce
 def write_model_tables(sheets: DataFrame, comps: DataFrame, out_dir: str) -> None:
     """Each sheet's rows under ``ticker=<target>/sheet=<name>/``."""
     targets = comps.where(F.col("pos") == 0).select("request_id", F.col("target").alias("ticker"))
-    sheets.join(targets, "request_id").write.mode("overwrite").partitionBy("ticker", "sheet").parquet(out_dir)
+    _together(sheets.join(targets, "request_id"), "ticker", "sheet").write.mode("overwrite").partitionBy("ticker", "sheet").parquet(out_dir)
 
 
 def write_report_lines(lines: DataFrame, comps: DataFrame, out_dir: str) -> None:
+    """Each report's lines under ``ticker=<target>/``."""
     targets = comps.where(F.col("pos") == 0).select("request_id", F.col("target").alias("ticker"))
-    lines.join(targets, "request_id").write.mode("overwrite").partitionBy("ticker").parquet(out_dir)
+    _together(lines.join(targets, "request_id"), "ticker").write.mode("overwrite").partitionBy("ticker").parquet(out_dir)

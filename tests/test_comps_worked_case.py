@@ -1,11 +1,15 @@
 """A hand-worked pack: facts to KPIs, comps, completeness, LBO and exports."""
 
 import datetime as dt
+import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlens import jobs
 from ledgerlens.operators.lbo import LBO_DEFAULTS, lbo_returns
+from ledgerlens.plans import exports
+from ledgerlens.session import new_work_dir
 from tests.builders import D, base_tables, fact, payload, write_folder
 
 
@@ -101,6 +105,20 @@ def test_pack_documents(spark, case_dir):
     assert doc.request_id == 1 and "ALFA" in str(doc) and "ZZZZ" in str(doc)
 
 
+def test_exports_write_few_files_per_target(spark):
+    """Rows of a target lie in many partitions before the write, and in one file after it."""
+    content = ["struct(1D AS ttm_revenue) AS kpis", "array(struct('A' AS Ticker, cast(null AS double) AS EV)) AS comps"]
+    docs = spark.range(400).repartition(40).selectExpr("id AS request_id", "concat('T', id % 3) AS ticker", *content)
+    out = f"{new_work_dir(spark, 'test-export')}/json"
+    exports.write_pack_json(docs, out)
+    written = spark.read.text(out).select("ticker", "value", F.input_file_name().alias("file")).collect()
+    assert len(written) == 400 and len({r.file for r in written}) == 3
+    for r in written:
+        doc = json.loads(r.value)
+        assert doc == {"request_id": doc["request_id"], "ticker": r.ticker, "kpis": {"ttm_revenue": 1.0}, "comps": [{"Ticker": "A", "EV": None}]}
+        assert r.ticker == f"T{doc['request_id'] % 3}"
+
+
 def test_other_period_forms(spark, case_dir):
     got = jobs.form_filter_job(spark, case_dir, {"FY": ["20-F"], "Q": ["10-Q/A"]}).collect()
     assert sorted((r.cik, r.form, r.period) for r in got) == [(1, "10-Q/A", "Q"), (2, "20-F", "FY")]

@@ -6,7 +6,9 @@ from collections import defaultdict
 import pytest
 
 from ledgerlens import jobs
-from ledgerlens.operators.projections import present_values, valuation_range
+from ledgerlens.operators.projections import (
+    dcf_valuation, driver_projections, historical_drivers, present_values, valuation_range,
+)
 from tests.conftest import data_dir
 
 COMPS = "request_id long, target string, pos int, ev double, ttm_revenue double, ttm_ebitda double, ev_revenue double, ev_ebitda double"
@@ -30,6 +32,21 @@ def test_range_by_all_three_methods(spark):
         present_values(flows, {"pv": (0.03, 0.03)})
 
 
+def test_dcf_names_what_is_missing(spark):
+    end = "DATE'2023-12-31' AS period_end"
+    lines = [(1, "revenue", 100.0), (1, "operating_income", 20.0), (1, "capex", 5.0), (2, "revenue", 100.0), (3, "cash", 7.0)]
+    coalesced = spark.createDataFrame(lines, "cik long, line string, val double").selectExpr("*", "'FY' AS period", end)
+    comps = spark.createDataFrame([(i, f"T{i}", 0, 50.0) for i in (1, 2, 3)], "request_id long, target string, pos int, market_cap double")
+    companies = spark.createDataFrame([(f"T{i}", i) for i in (1, 2, 3)], "ticker string, cik long")
+    kpis = spark.createDataFrame([(1, 1.0, None)], "cik long, cash double, total_debt double")
+    got = dcf_valuation(driver_projections(coalesced), comps, companies, kpis, historical_drivers(coalesced)).collect()
+    assert {r.request_id: (r.enterprise_value is None, r.missing, r.assumed_zero) for r in got} == {
+        1: (False, None, ["da"]), 2: (True, "operating_income", None), 3: (True, "revenue", None)}
+    flow = 20 * (1 - 0.21) - 5
+    value = next(r.enterprise_value for r in got if r.request_id == 1)
+    assert math.isclose(value, sum(flow / 1.1 ** h for h in range(1, 6)) + flow * 1.03 / 0.07 / 1.1 ** 5)
+
+
 def test_range_middle_is_the_dcf_valuation(spark):
     source = data_dir("odd")
     mids = {r.request_id: r.mid for r in jobs.valuation_range_job(spark, source).where("method = 'dcf'").collect()}
