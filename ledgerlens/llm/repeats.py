@@ -78,6 +78,8 @@ def _context_rows(length: int):
         for batch in batches:
             for part in slices(batch, "text"):
                 anchor, context, row, start, strings = contexts(*utf8(part.column("text")), length)
+                if len(row) == 0:  # only texts shorter than ``length``
+                    continue
                 doc = part.column("doc").to_numpy()[row]
                 place = part.column("checksum").to_numpy()[row] * PLACE + start
                 # all but the first of equal contexts are copies already, whatever other tasks hold

@@ -11,7 +11,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from ledgerlens.llm import jaccard, leaks, lengths, licenses, packing, quality, repeats, toxicity, urls, warc
+from ledgerlens.llm import jaccard, leaks, lengths, licenses, packing, quality, queries, repeats, toxicity, urls, warc
 from ledgerlens.llm.buffers import utf8
 from ledgerlens.llm.tokens import encode, vocabulary_path
 from ledgerlens.session import new_work_dir
@@ -97,6 +97,28 @@ def brute_repeats(rows, length):
     return out
 
 
+def test_cut_texts_keep_their_own_replacement_characters(spark):
+    """Only the halves of characters that a cut splits are dropped."""
+    shared = "".join(chr(0x4E00 + i) for i in range(60))  # 180 bytes
+    rows = [(1, "\u00e9" + shared), (2, "a\ufffdb\x01bc\x01 " + shared + "\ufffd"), (3, None)]
+    cut = corpus_pipeline.cut_repeats(spark, frame(spark, rows), "")
+    assert {r.doc_id: r.text for r in cut.collect()} == {1: rows[0][1], 2: "a\ufffdb\x01bc\x01 \ufffd", 3: None}
+
+
+def test_short_texts_keep_everything(spark):
+    rows = [(1, "a b c"), (2, "a b c"), (3, ""), (4, None)]
+    got = repeats.remove_repeats(frame(spark, rows)).select("doc_id", "repeats.kept", "repeats.spans").collect()
+    assert {r.doc_id: bytes(r.kept or b"") for r in got} == {1: b"a b c", 2: b"a b c", 3: b"", 4: b""}
+    assert not any(r.spans for r in got)
+
+
+def test_token_counts_of_a_folder(spark, tmp_path):
+    frame(spark, [(1, "one two"), (2, "one two"), (3, None), (4, "one two " * 50)]).write.parquet(f"{tmp_path}/documents.parquet")
+    got = queries.token_counts(spark, str(tmp_path)).orderBy("length").collect()
+    assert [r.documents for r in got] == [1, 2, 1] and [r.longer_documents for r in got] == [3, 1, 0]
+    assert got[0].length == got[0].tokens_within == 0 and got[-1].tokens_lost == 0
+
+
 @pytest.mark.parametrize("length", [40, 100])
 def test_removed_repeats_equal_every_string(spark, length):
     r, words = invented(length)
