@@ -41,8 +41,11 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 100 bytes or more that an earlier document has; a character that a
     cut would split goes too."""
     found = remove_repeats(_whole(docs, "doc_id", "text"))
-    kept = F.replace(F.make_valid_utf8(F.col("repeats.kept").cast("string")), F.lit("\ufffd"), F.lit(""))
-    text = F.when(F.col("text").isNotNull(), kept)
+    swap = lambda c, old, new: F.replace(c, F.lit(old), F.lit(new))
+    # replacement characters of the text itself are escaped while those of broken bytes go
+    escaped = swap(swap(F.col("repeats.kept").cast("string"), "\x01", "\x01a"), "\ufffd", "\x01b")
+    whole = swap(F.make_valid_utf8(escaped), "\ufffd", "")
+    text = F.when(F.col("text").isNotNull(), swap(swap(whole, "\x01b", "\ufffd"), "\x01a", "\x01"))
     new = {"text": text} | ({"n_chars": F.length(text).cast(docs.schema["n_chars"].dataType)} if "n_chars" in docs.columns else {})
     return found.select(*[new.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
 
