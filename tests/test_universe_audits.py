@@ -5,6 +5,7 @@ import json
 import math
 
 from ledgerlens import jobs
+from ledgerlens.operators import peers
 from ledgerlens.operators.coverage import filing_coverage
 from ledgerlens.operators.peers import peer_suggestions
 from ledgerlens.plans.context import Filings
@@ -60,6 +61,28 @@ def test_peers_equal_a_plain_search(spark):
     assert got == sorted(want)
 
 
+def test_peers_of_many_blocks(spark, monkeypatch, capsys):
+    """Invented companies, many of them equally similar; compared pairs stay inside the tasks."""
+    monkeypatch.setattr(peers, "COMPANIES_PER_BLOCK", 7, raising=False)
+    monkeypatch.setattr(peers, "TARGETS_PER_BLOCK", 3, raising=False)
+    own = {cik: {c for c in range(1, 9) if cik % c == 0} for cik in range(1, 41)}
+    revenue = {cik: [None, 0.0, -5.0, 10.0, 30.0, 31.0, 90.0][cik % 7] for cik in own}
+    facts = spark.createDataFrame([(cik, "us-gaap", str(c)) for cik, cs in own.items() for c in cs], "cik long, taxonomy string, tag string")
+    companies = spark.createDataFrame([(cik, f"T{cik}") for cik in own], "cik long, ticker string")
+    kpis = spark.createDataFrame(list(revenue.items()), "cik long, ttm_revenue double")
+    targets = companies.where("cik <= 14")
+    found = peer_suggestions(facts, companies, kpis, targets, k=5)
+    want = []
+    for target in range(1, 15):
+        size = revenue[target]
+        fits = [c for c in own if c != target and (not size or size < 0 or (revenue[c] is not None and size / 3 <= revenue[c] <= size * 3))]
+        best = sorted((-len(own[target] & own[c]) / len(own[target] | own[c]), c) for c in fits)[:5]
+        want += [(target, i, c, f"T{c}", -s) for i, (s, c) in enumerate(best, 1)]
+    assert sorted(tuple(r) for r in found.collect()) == want
+    found.explain()
+    assert "FlatMapCoGroupsInArrow" in capsys.readouterr().out
+
+
 def test_change_bridge_laws(spark):
     source = data_dir("odd")
     assert jobs.comps_change_bridge_job(spark, source, D(2026, 12, 10), D(2026, 12, 10)).isEmpty()
