@@ -17,7 +17,7 @@ from ledgerlens.operators.companies import directory_sync
 from ledgerlens.operators.facts import concept_filter_for
 from ledgerlens.operators.kpis import KPI_COLUMNS, company_kpis
 from ledgerlens.operators.resolution import latest_per_end, line_coalesce_from_resolved
-from ledgerlens.plans.store import FactStore, VersionedTable, path_exists
+from ledgerlens.plans.store import FactStore, VersionedTable, near_keys, path_exists
 from ledgerlens.sources.companyfacts import (
     document_landing, document_rows_as_batches, fact_quarantine, fact_typing, failing_observations,
     observations, parsed_documents, readable_landings, unreadable_landings,
@@ -118,7 +118,8 @@ def landing_day(landed_at: str = "landed_at") -> Column:
 
 def stored_kpis(store: FactStore, companies: DataFrame, rules: DataFrame, unit_ranks: DataFrame, mapping_name: str) -> DataFrame:
     """(cik, KPIs) of every one of ``companies`` over the facts in the store."""
-    facts = store.read(companies).where(concept_filter_for(rules))
+    # a few facts of other companies may come along; the join below leaves their KPIs out
+    facts = near_keys(store.read(), companies, "cik").where(concept_filter_for(rules))
     kpis = company_kpis(line_coalesce_from_resolved(latest_per_end(facts, unit_ranks, mapping_name), rules))
     return companies.select("cik").join(kpis, "cik", "left").select("cik", *KPI_COLUMNS)
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens import jobs
 from ledgerlens.operators.facts import STORED_COLUMNS, accepted_facts
-from ledgerlens.plans.store import STORE_SCHEMA, FactStore
+from ledgerlens.plans.store import STORE_SCHEMA, FactStore, near_keys
 from ledgerlens.streaming.facts import fact_feed_stream, kpi_incremental
 from ledgerlens.streaming.quotes import quote_refresh_stream
 from ledgerlens.tables import Tables
@@ -58,6 +58,17 @@ def _rows(spark, *rows):
         for batch, pos, accn, val in rows], STORE_SCHEMA)
 
 
+def test_rows_of_a_few_keys_are_found_without_a_shuffle(spark, capsys):
+    rows = spark.range(20_000).select(F.when(F.col("id") > 0, F.col("id")).alias("cik"))
+    keys = spark.createDataFrame([(None,), (5,), (5,), (77,), (30_000,)], "cik long")
+    near = near_keys(rows, keys, "cik")
+    found = [r.cik for r in near.collect()]
+    assert {None, 5, 77} <= set(found) and len(found) < 20 and near.columns == ["cik"]
+    near.explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_late_batch_after_compaction_stays_visible(spark):
     store = FactStore(spark, tempfile.mkdtemp(prefix="store-"))
     store.append(_rows(spark, (1, 1, "a", 1), (3, 1, "c", 3)))
