@@ -7,9 +7,10 @@ long ones are only probed by binary search, for the candidates that the merge gi
 So a shingle that many documents share is never expanded into pairs.
 
 Documents with equal sets are one node.  In every merged list all nodes are first
-compared with one of them; only nodes that this leaves in different components are
-compared among themselves.  Every link between components is thereby found, while a
-group of thousands of near copies costs one comparison each.
+compared with its hub, the node with the fewest rarer shingles: an edited copy has some
+that only it holds, its original has none.  Only nodes that this leaves in different
+components are compared among themselves.  Every link between components is thereby
+found, while a group of thousands of near copies costs one comparison each.
 """
 
 from __future__ import annotations
@@ -141,19 +142,23 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
                      "doc_id long, doc long, checksum long, size long, key long, short array<long>").write.parquet(f"{work}/documents")
     found = spark.read.parquet(f"{work}/documents")
 
-    # the short lists that hold two sets or more, each with the first of them; a set has
+    # the short lists that hold two sets or more, each with its hub; a set has
     # a partner of fitting size only if its neighbour in the order of sizes is one
     near = lambda n, m: F.coalesce(100 * F.least(n, m) >= percent * F.greatest(n, m), F.lit(False))
     # a pair's first shared shingle leaves enough shingles behind it, in both sets, for the overlap
     enough = lambda n, i, m, j: near(n, m) & ((100 + percent) * F.least(n - i, m - j) >= percent * (n + m))
-    node, by_list = F.struct("key", "size", "place"), Window.partitionBy("shingle")
+    node, by_list = F.struct("place", "size", "key"), Window.partitionBy("shingle")
     by_size, size = by_list.orderBy("size", "key"), F.col("size")
     (found.select("key", "size", F.posexplode("short").alias("place", "shingle"))
-     .select("*", F.min(node).over(by_list).alias("hub"), F.max("key").over(by_list).alias("last"),
+     .select("*", F.min(node).over(by_list).alias("hub"), F.max(node).over(by_list).alias("last"),
              (near(size, F.lag("size").over(by_size)) | near(size, F.lead("size").over(by_size))).alias("fits"),
              # of a pair, the smaller set at least has the shingle this early
              F.max((100 + percent) * (size - F.col("place")) >= 2 * percent * size).over(by_list).alias("early"))
-     .where("hub.key != last AND fits AND early").select("shingle", "key", "size", "place", "hub").write.parquet(f"{work}/lists"))
+     .where("hub.key != last.key")
+     # two sets alone are compared or not; of more, each may have a partner
+     .withColumn("two", F.min(F.col("key").isin(F.col("hub.key"), F.col("last.key"))).over(by_list))
+     .where(F.col("fits") & F.col("early") & (~F.col("two") | enough(
+         F.col("hub.size"), F.col("hub.place"), F.col("last.size"), F.col("last.place")))).select("shingle", "key", "size", "place", "hub").write.parquet(f"{work}/lists"))
     lists = spark.read.parquet(f"{work}/lists")
 
     # the sets of those nodes, from the text of one document each

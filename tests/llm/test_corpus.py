@@ -82,6 +82,19 @@ def test_similar_documents_null_and_repeated_ids(spark):
     assert jaccard.similar_documents(frame(spark, [])).count() == 0
 
 
+def test_edited_copies_are_settled_by_their_original(spark, tmp_path, monkeypatch):
+    # made-up text; copies with two edits are similar to the original, but not to each other
+    words = [f"word{i}" for i in range(150)]
+    texts = [" ".join(words)]
+    for i in range(40):
+        edited = {3 * i + 5, (3 * i + 65) % 140 + 5}
+        texts.append(" ".join(f"edit{i}x{j}" if j in edited else w for j, w in enumerate(words)))
+    monkeypatch.setattr(jaccard, "new_work_dir", lambda *_: str(tmp_path / "work"))
+    got = jaccard.similar_documents(frame(spark, list(enumerate(texts))), 4, 85).collect()
+    assert {r.component_id for r in got} == {0}
+    assert spark.read.parquet(str(tmp_path / "work" / "left")).count() == 0
+
+
 # --- repeated passages ----------------------------------------------------------------
 
 def brute_repeats(rows, length):
