@@ -2,12 +2,20 @@
 and the data of the five model sheets.
 
 Each export is a DataFrame first (so it can be tested and reused) and is then
-written with ``partitionBy`` into one folder per target ticker.  Per-request
+written into one folder per target ticker.  Per-request
 lists (comps rows, report lines) are bounded by the request's member count.
 """
 
 from __future__ import annotations
 
+import math
+import os
+import re
+import uuid
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -15,6 +23,7 @@ from pyspark.sql.window import Window
 from ledgerlens.functions.numbers import plain_number_text, plain_number_texts
 from ledgerlens.operators.kpis import KPI_COLUMNS
 from ledgerlens.operators.lbo import LBO_DEFAULTS, lbo_formulas, with_defaults, with_scenarios
+from ledgerlens.session import local_path
 from ledgerlens.sources.mappings import STANDARD_LINES
 
 # Export labels of the comps columns, in sheet order.
@@ -44,6 +53,10 @@ LBO_INPUT_LABELS = [
     ("Annual Debt Paydown (% of Debt)", "paydown"),
 ]
 BASE_SCENARIO = "base"
+SHEETS = 5
+# How the written files are dealt out to tasks.
+FILES_PER_TASK = 200
+REQUESTS_PER_FILE = 10_000
 
 
 def _ordered(items: Column, value: Column) -> Column:
@@ -81,15 +94,78 @@ def pack_json_text(docs: DataFrame) -> DataFrame:
     return docs.select("request_id", "ticker", body.alias("value"))
 
 
-def _together(rows: DataFrame, *columns: str) -> DataFrame:
-    """``rows`` with each target's rows in one partition, so that a target gets few files
-    however many tasks there were; Spark splits the targets that outgrow a partition."""
-    return rows.hint("rebalance", *columns)
+def _together(rows: DataFrame, requests: DataFrame, files: int) -> DataFrame:
+    """``rows`` with a column ``part``, each target's part in one partition.
+
+    ``requests`` (request_id, ticker) names every request, ``files`` the files per target.
+    Creating a file takes longer than writing its few rows, so the number of partitions
+    follows the number of files, not of bytes.  Only targets of very many requests have
+    more than one part.
+    """
+    parts = requests.groupBy("ticker").agg(F.ceil(F.count("*") / REQUESTS_PER_FILE).alias("parts"))
+    tasks = math.ceil((parts.agg(F.sum("parts")).first()[0] or 1) * files / FILES_PER_TASK)
+    part = F.pmod(F.xxhash64("request_id"), F.coalesce("parts", F.lit(1))).alias("part")
+    split = rows.join(F.broadcast(parts.where("parts > 1")), "ticker", "left").select(*rows.columns, part)
+    return split.repartition(tasks, "ticker", "part")
+
+
+def _write_file(out_dir: str, kind: str, folders: list[str], columns: list[str]):
+    """Writes a group's rows to one file.  It gets its name when it is whole, and the same
+    name when a task is repeated."""
+    def folder_name(column: str, value: str | None) -> str:
+        """``column=value``, written as Spark writes and reads partition folders."""
+        text = re.sub(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""", lambda c: f"%{ord(c[0]):02X}", value or "")
+        return f"{column}={text or '__HIVE_DEFAULT_PARTITION__'}"
+
+    def write(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        *values, part = (k.as_py() for k in key)
+        folder = os.path.join(out_dir, *map(folder_name, folders, values))
+        os.makedirs(folder, exist_ok=True)
+        draft = f"{folder}/.{uuid.uuid4().hex}"
+        with open(draft, "wb") as out:
+            table = None
+            for batch in batches:
+                rows = batch.select(columns)
+                if kind == "text":
+                    out.writelines(f"{value}\n".encode() for value in rows.column(0).to_pylist())
+                else:
+                    table = table or pq.ParquetWriter(out, rows.schema)
+                    table.write_batch(rows)
+            if table:
+                table.close()
+        os.replace(draft, f"{folder}/part-{part:05}.{'txt' if kind == 'text' else kind}")
+        yield pa.record_batch({"part": pa.array([part], pa.int64())})
+    return write
+
+
+def _write_folders(rows: DataFrame, requests: DataFrame, out_dir: str, kind: str, folders: list[str], files: int = 1) -> None:
+    """Write ``rows`` as text or Parquet with one folder per value of ``folders``.
+
+    On a mounted folder Hadoop may start a process for every file and folder to set its
+    permissions, which takes longer than all else; there the tasks create the files themselves.
+    """
+    spark = rows.sparkSession
+    placed = _together(rows, requests, files)
+    columns = [c for c in rows.columns if c not in folders and (kind != "text" or c == "value")]
+    local = local_path(spark, out_dir)
+    if local is None:
+        placed.select(*folders, *columns).write.mode("overwrite").partitionBy(*folders).format(kind).save(out_dir)
+        return
+    # writes without rows: the first empties the folder, the last marks it as complete
+    empty = spark.createDataFrame([], rows.select(*folders, *columns).schema).write.partitionBy(*folders).format(kind)
+    empty.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").save(out_dir)
+    written = placed.groupBy(*folders, "part").applyInArrow(_write_file(local, kind, folders, columns), "part long")
+    written.write.format("noop").mode("overwrite").save()
+    empty.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(out_dir)
+
+
+def _request_targets(comps: DataFrame) -> DataFrame:
+    return comps.where(F.col("pos") == 0).select("request_id", F.col("target").alias("ticker"))
 
 
 def write_pack_json(docs: DataFrame, out_dir: str) -> None:
     """One JSON document per request under ``ticker=<target>/``."""
-    _together(pack_json_text(docs).select("ticker", "value"), "ticker").write.mode("overwrite").partitionBy("ticker").text(out_dir)
+    _write_folders(pack_json_text(docs), docs.select("request_id", "ticker"), out_dir, "text", ["ticker"])
 
 
 # --- report lines -------------------------------------------------------------------
@@ -207,11 +283,11 @@ def model_tables(comps: DataFrame, history: DataFrame, companies: DataFrame, sce
 
 def write_model_tables(sheets: DataFrame, comps: DataFrame, out_dir: str) -> None:
     """Each sheet's rows under ``ticker=<target>/sheet=<name>/``."""
-    targets = comps.where(F.col("pos") == 0).select("request_id", F.col("target").alias("ticker"))
-    _together(sheets.join(targets, "request_id"), "ticker", "sheet").write.mode("overwrite").partitionBy("ticker", "sheet").parquet(out_dir)
+    targets = _request_targets(comps)
+    _write_folders(sheets.join(targets, "request_id"), targets, out_dir, "parquet", ["ticker", "sheet"], files=SHEETS)
 
 
 def write_report_lines(lines: DataFrame, comps: DataFrame, out_dir: str) -> None:
     """Each report's lines under ``ticker=<target>/``."""
-    targets = comps.where(F.col("pos") == 0).select("request_id", F.col("target").alias("ticker"))
-    _together(lines.join(targets, "request_id"), "ticker").write.mode("overwrite").partitionBy("ticker").parquet(out_dir)
+    targets = _request_targets(comps)
+    _write_folders(lines.join(targets, "request_id"), targets, out_dir, "parquet", ["ticker"])

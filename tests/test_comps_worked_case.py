@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ledgerlens import jobs
 from ledgerlens.operators.lbo import LBO_DEFAULTS, lbo_returns
 from ledgerlens.plans import exports
+from ledgerlens.plans.store import list_children
 from ledgerlens.session import new_work_dir
 from tests.builders import D, base_tables, fact, payload, write_folder
 
@@ -119,6 +120,37 @@ def test_exports_write_few_files_per_target(spark):
         assert r.ticker == f"T{doc['request_id'] % 3}"
 
 
+def test_many_small_targets_are_written_by_several_tasks(spark):
+    """Few bytes, but many files: the work follows the files, and folders read back as named."""
+    odd = ["A/B", "C D", "E=%41", "\u00c9'1", "[X]^{Y}", ""]  # made-up tickers
+    names = spark.createDataFrame([(i, t) for i, t in enumerate(odd)], "request_id long, target string")
+    comps = names.union(spark.range(10, 1010).selectExpr("id", "concat('T', id)")).selectExpr("*", "0 AS pos")
+    lines = comps.selectExpr("request_id", "explode(sequence(1, 3)) AS line_no", "concat('line ', request_id) AS text")
+    out = f"{new_work_dir(spark, 'test-export')}/report"
+    for _ in range(2):  # a second write replaces the first
+        exports.write_report_lines(lines, comps, out)
+    requests = comps.selectExpr("request_id", "target AS ticker")
+    assert exports._together(lines.join(requests, "request_id"), requests, files=1).rdd.getNumPartitions() == 6
+    got = spark.read.parquet(out)
+    assert got.count() == 3 * 1006 and got.select(F.input_file_name()).distinct().count() == 1006
+    want = lines.join(comps, "request_id").selectExpr("request_id", "line_no", "text", "nullif(target, '') AS ticker")
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+    plain = f"{out}-by-spark"
+    want.where("request_id < 10").write.partitionBy("ticker").parquet(plain)
+    assert set(list_children(spark, plain)) <= set(list_children(spark, out))
+
+
+def test_requests_of_a_large_target_are_split(spark, monkeypatch):
+    monkeypatch.setattr(exports, "REQUESTS_PER_FILE", 100)
+    docs = spark.range(1000).selectExpr("id AS request_id", "if(id < 50, 'SMALL', 'LARGE') AS ticker",
+                                        "struct(1D AS ttm_revenue) AS kpis", "array(struct('A' AS ticker)) AS comps")
+    out = f"{new_work_dir(spark, 'test-export')}/json"
+    exports.write_pack_json(docs, out)
+    written = spark.read.text(out).select("ticker", F.input_file_name().alias("file"))
+    files = written.groupBy("ticker").agg(F.count("*"), F.countDistinct("file")).collect()
+    assert sorted(map(tuple, files)) == [("LARGE", 950, 10), ("SMALL", 50, 1)]
+
+
 def test_other_period_forms(spark, case_dir):
     got = jobs.form_filter_job(spark, case_dir, {"FY": ["20-F"], "Q": ["10-Q/A"]}).collect()
     assert sorted((r.cik, r.form, r.period) for r in got) == [(1, "10-Q/A", "Q"), (2, "20-F", "FY")]
